@@ -1,0 +1,3 @@
+"""Cross-check SQL of the named queries."""
+
+ORACLE_SQL: dict[str, str] = {}
