@@ -144,10 +144,18 @@ def kpi_summary(ev: DataFrame, bitmaps: DataFrame | None = None,
         ratio(c("abandoned_sessions"), c("cart_sessions"), 4).alias("cart_abandonment_rate"))
 
 
-def funnel_overall(kpis: DataFrame) -> DataFrame:
-    """Whole-period counts, the three rates and total revenue."""
-    return kpis.select("views", "carts", "purchases", "view_to_cart", "cart_to_purchase",
-                       "view_to_purchase", "total_revenue")
+def funnel_overall(ev: DataFrame) -> DataFrame:
+    """Whole-period counts, the three rates and total revenue, in one aggregate over facts."""
+    t = F.col("event_type")
+    d = ev.agg(F.count_if(t == "view").alias("views"), F.count_if(t == "cart").alias("carts"),
+               F.count_if(t == "purchase").alias("purchases"),
+               money(F.sum(F.when(_purchase(), F.col("price")))).alias("total_revenue"))
+    c = F.col
+    return d.select("views", "carts", "purchases",
+                    ratio(c("carts"), c("views"), 4).alias("view_to_cart"),
+                    ratio(c("purchases"), c("carts"), 4).alias("cart_to_purchase"),
+                    ratio(c("purchases"), c("views"), 4).alias("view_to_purchase"),
+                    "total_revenue")
 
 
 def user_engagement(kpis: DataFrame) -> DataFrame:
@@ -279,11 +287,30 @@ def count_events(ev: DataFrame, event_type: str = "purchase", event_date: str =
         .agg(F.count(F.lit(1)).alias("events"))
 
 
-def segment_users(ev: DataFrame, primary_category: str, brand: str) -> DataFrame:
-    """Exact distinct users of one category and brand segment."""
-    return ev.filter((F.col("primary_category") == primary_category)
-                     & (F.col("brand") == brand)) \
-        .agg(F.count_distinct("user_id").alias("users"))
+def segment_users(ev: DataFrame, primary_category: str | None = None,
+                  brand: str | None = None) -> DataFrame:
+    """Exact distinct users of one category and brand segment.
+
+    A missing parameter defaults to the value with the most rows (ties by
+    value). Facts are reduced once to distinct (category, brand, user) rows
+    with their row counts; the defaults and the answer all come from that
+    reduced frame, whose shuffle Spark reuses, so facts are scanned once.
+    """
+    m = ev.groupBy("primary_category", "brand", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    seg = m
+    if primary_category is None:
+        top = m.groupBy("primary_category").agg(F.sum("_n").alias("_c")) \
+            .orderBy(F.col("_c").desc(), F.col("primary_category").asc()).limit(1)
+        seg = seg.join(top.select("primary_category"), "primary_category", "left_semi")
+    else:
+        seg = seg.filter(F.col("primary_category") == primary_category)
+    if brand is None:
+        topb = m.groupBy("brand").agg(F.sum("_n").alias("_c")) \
+            .orderBy(F.col("_c").desc(), F.col("brand").asc()).limit(1)
+        seg = seg.join(topb.select("brand"), "brand", "left_semi")
+    else:
+        seg = seg.filter(F.col("brand") == brand)
+    return seg.agg(F.count_distinct("user_id").alias("users"))
 
 
 def most_common(ev: DataFrame, col: str) -> DataFrame:

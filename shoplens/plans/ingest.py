@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.cleaning import (
     ENVELOPE_POSITION,
     dedup_batch,
+    fact_inputs,
     fact_rows,
     quarantined_events,
     score_csv_rows,
@@ -40,6 +41,7 @@ from shoplens.operators.rollups import daily_funnel
 from shoplens.plans.store import Store, batch_key
 from shoplens.schemas import IDENTITY_KEYS, RAW_FIELDS
 from shoplens.session import use_utc
+from shoplens.sources.files import spread
 
 log = logging.getLogger("shoplens.ingest")
 
@@ -65,7 +67,7 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
     clock = clock or _now()
     stamp = F.lit(clock).cast("timestamp")
 
-    valid = dedup_batch(valid_events(scored), order_by=position)
+    valid = dedup_batch(fact_inputs(valid_events(scored), position), order_by=position)
     facts = fact_rows(valid, position, ingested_at=stamp).withColumn("batch_key", F.lit(key))
     facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -95,10 +97,15 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
 
 
 def load_batch(batch: DataFrame, batch_id: int, store: Store, query_name: str = "clean",
-               before_ledger: Callable[[int, str], None] | None = None) -> dict | None:
-    """Load one micro-batch of log envelopes; empty batches are ignored."""
+               before_ledger: Callable[[int, str], None] | None = None,
+               min_partitions: int | None = None) -> dict | None:
+    """Load one micro-batch of log envelopes; empty batches are ignored.
+
+    A batch with fewer splits than ``min_partitions`` (default: the
+    cluster's parallelism) is spread first, so parsing uses every core.
+    """
     use_utc(batch.sparkSession)
-    scored = score_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = score_events(spread(batch, min_partitions)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if scored.isEmpty():
             return None
@@ -129,10 +136,11 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], object], c
 
 def ingest_event_log(stream: DataFrame, store: Store, query_name: str = "clean",
                      trigger_seconds: int = 0,
-                     before_ledger: Callable[[int, str], None] | None = None):
+                     before_ledger: Callable[[int, str], None] | None = None,
+                     min_partitions: int | None = None):
     """Load a stream of log envelopes into the store (see module doc)."""
     def handler(df: DataFrame, batch_id: int) -> None:
-        load_batch(df, batch_id, store, query_name, before_ledger)
+        load_batch(df, batch_id, store, query_name, before_ledger, min_partitions)
     return run_stream(stream, handler, store.checkpoint(query_name), trigger_seconds,
                       query_name=None)
 
@@ -264,8 +272,15 @@ def dry_run_counts(env: DataFrame) -> DataFrame:
 
 
 def dry_run(env: DataFrame) -> None:
-    """Run the full cleaning into the no-op sink: valid (deduplicated) and rejected rows."""
-    scored = score_events(env)
-    valid = dedup_batch(valid_events(scored))
-    fact_rows(valid, ENVELOPE_POSITION[:2]).write.format("noop").mode("overwrite").save()
-    quarantined_events(scored).write.format("noop").mode("overwrite").save()
+    """Run the full cleaning into the no-op sink: valid (deduplicated) and rejected rows.
+
+    The batch is scored once and persisted for both outputs, as a load does.
+    """
+    scored = score_events(env).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        position = ENVELOPE_POSITION[:2]
+        valid = dedup_batch(fact_inputs(valid_events(scored), position))
+        fact_rows(valid, position).write.format("noop").mode("overwrite").save()
+        quarantined_events(scored).write.format("noop").mode("overwrite").save()
+    finally:
+        scored.unpersist()

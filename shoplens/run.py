@@ -42,7 +42,7 @@ from shoplens.plans.ingest import load_csv_rows
 from shoplens.plans.store import Store
 from shoplens.schemas import CHECK_SCHEMA, ENVELOPE_SCHEMA
 from shoplens.sources.envelope import to_envelope as envelope_of
-from shoplens.sources.files import read_event_log, read_table
+from shoplens.sources.files import read_event_log, read_table, spread
 from shoplens.sources.sampling import sample_chunks as sample_of
 
 # Default month of the data and clocks used by time-dependent reports.
@@ -52,7 +52,7 @@ MONTH_START, MONTH_END = "2026-03-01", "2026-03-31"
 # ---- inputs ------------------------------------------------------------------------------
 
 def log(spark, folder) -> DataFrame:
-    return read_table(spark, folder, "event_log", ENVELOPE_SCHEMA)
+    return spread(read_table(spark, folder, "event_log", ENVELOPE_SCHEMA))
 
 
 def scored(spark, folder) -> DataFrame:
@@ -153,7 +153,7 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_overall(spark: SparkSession, folder: str) -> DataFrame:
-    return K.funnel_overall(K.kpi_summary(current(spark, folder)))
+    return K.funnel_overall(current(spark, folder))
 
 
 def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,12 +214,7 @@ def count_events(spark: SparkSession, folder: str, event_type: str = "purchase",
 
 def segment_users(spark: SparkSession, folder: str, primary_category: str | None = None,
                   brand: str | None = None) -> DataFrame:
-    ev = current(spark, folder)
-    if primary_category is None:
-        primary_category = K.most_common(ev, "primary_category").first()[0]
-    if brand is None:
-        brand = K.most_common(ev, "brand").first()[0]
-    return K.segment_users(ev, primary_category, brand)
+    return K.segment_users(current(spark, folder), primary_category, brand)
 
 
 def distinct_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,9 +225,7 @@ def user_journey(spark: SparkSession, folder: str, user_id: int | None = None, n
                  ) -> DataFrame:
     ev = current(spark, folder)
     if user_id is None:
-        top = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")) \
-            .orderBy(F.col("_n").desc(), F.col("user_id").asc()).limit(1)
-        user_id = top.first()[0]
+        user_id = K.most_common(ev, "user_id")
     return K.user_journey(ev, user_id, n)
 
 

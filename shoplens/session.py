@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "shoplens") -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE, no UI)."""
+                  app_name: str = "shoplens", driver_memory: str = "16g") -> SparkSession:
+    """A session configured the way the jobs expect (UTC, AQE, no UI).
+
+    In local mode the driver JVM runs every task, so its heap is the
+    executors' memory; on a cluster the deployment sets executor sizes.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

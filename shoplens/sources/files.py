@@ -27,6 +27,20 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
+
+    A source with few splits (one large Parquet row group, a topic with
+    three partitions) would otherwise parse every message in a handful of
+    tasks. Large inputs already have many splits and are returned as they
+    are, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV of shop events as nine nullable strings.
 
