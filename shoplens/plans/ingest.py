@@ -189,12 +189,12 @@ def read_csv_inbox(spark: SparkSession, inbox: str, archive: str | None = None,
     never read twice.
     """
     use_utc(spark)
-    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", "*.csv")
+    reader = spark.readStream.option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    files = reader.text(inbox).select(
+    files = reader.text(inbox, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("file_modification_time"),
