@@ -32,7 +32,7 @@ cur AS (
   SELECT * FROM stored_facts
   QUALIFY row_number() OVER (
     PARTITION BY event_time, event_type, product_id, user_id, user_session
-    ORDER BY ingested_at DESC, source_offset DESC, price ASC) = 1)
+    ORDER BY ingested_at DESC, source_offset DESC, price ASC, source_partition ASC) = 1)
 """
 
 _RAW = ["event_time", "event_type", "product_id", "category_id", "category_code", "brand",
