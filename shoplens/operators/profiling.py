@@ -7,7 +7,7 @@ partial aggregates, so it scales with the file and never collects rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import EVENT_TIME_PATTERN, NUMBER_PATTERN, ratio
@@ -56,8 +56,11 @@ def profile_cardinality(raw: DataFrame) -> DataFrame:
 def profile_event_types(raw: DataFrame) -> DataFrame:
     """Count and percent (2 dp) of each raw event type string, most frequent first."""
     per = as_written(raw).groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return per.select("event_type", "n", ratio(F.col("n") * 100, total, 2).alias("pct")) \
+    # Raw type strings are unbounded (junk values), so the total is a
+    # one-row aggregate broadcast to every group, not a global window.
+    total = raw.agg(F.count(F.lit(1)).alias("_total"))
+    return per.crossJoin(F.broadcast(total)) \
+        .select("event_type", "n", ratio(F.col("n") * 100, F.col("_total"), 2).alias("pct")) \
         .orderBy(F.col("n").desc(), "event_type")
 
 

@@ -35,8 +35,12 @@ FACT_SORT = ["event_type", "event_date", "category_id", "product_id", "user_id",
 
 
 def batch_key(query_name: str, signature: str) -> str:
-    """A stable short key of a batch: the same batch always gets the same key."""
-    return hashlib.sha1(f"{query_name}|{signature}".encode()).hexdigest()[:20]
+    """A stable short key of a batch: the same batch always gets the same key.
+
+    The leading letter keeps partition discovery from reading an all-digit
+    key as a number.
+    """
+    return "b" + hashlib.sha1(f"{query_name}|{signature}".encode()).hexdigest()[:20]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -188,13 +192,23 @@ class Store:
          .partitionBy("batch_key").parquet(self.rollup_path(name)))
 
     def append_ledger(self, row: dict) -> None:
-        """Append one ledger row (after the batch's data is durable)."""
+        """Append one ledger row (after the batch's data is durable).
+
+        Rows are partitioned by the first two hex digits of the batch key, so
+        the replay check of a batch lists one of 256 folders, not every
+        ledger file ever written.
+        """
         df = self.spark.createDataFrame([tuple(row[f.name] for f in LEDGER_SCHEMA.fields)],
                                         LEDGER_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        df.withColumn("key_prefix", F.substring("batch_key", 1, 3)).coalesce(1) \
+            .write.mode("append").partitionBy("key_prefix").parquet(self.ledger_path)
 
     def is_replayed(self, query_name: str, signature: str) -> bool:
         """True when the ledger already holds this exact batch signature."""
-        led = self.ledger()
-        return not led.filter((F.col("query_name") == query_name)
+        if not _exists(self.spark, self.ledger_path):
+            return False
+        prefix = batch_key(query_name, signature)[:3]
+        led = self.spark.read.parquet(self.ledger_path)
+        return not led.filter((F.col("key_prefix") == prefix)
+                              & (F.col("query_name") == query_name)
                               & (F.col("signature") == signature)).limit(1).isEmpty()
