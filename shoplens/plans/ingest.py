@@ -39,9 +39,9 @@ from shoplens.operators.cleaning import (
 from shoplens.operators.ledger import batch_signature, file_signature
 from shoplens.operators.rollups import daily_funnel
 from shoplens.plans.store import Store, batch_key
-from shoplens.schemas import IDENTITY_KEYS, RAW_FIELDS
+from shoplens.schemas import FACT_SCHEMA, IDENTITY_KEYS, RAW_FIELDS
 from shoplens.session import use_utc
-from shoplens.sources.files import spread
+from shoplens.sources.files import align_to_schema, spread
 
 log = logging.getLogger("shoplens.ingest")
 
@@ -68,8 +68,10 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
     stamp = F.lit(clock).cast("timestamp")
 
     valid = dedup_batch(fact_inputs(valid_events(scored), position), order_by=position)
-    facts = fact_rows(valid, position, ingested_at=stamp).withColumn("batch_key", F.lit(key))
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    facts = fact_rows(valid, position, ingested_at=stamp)
+    if position == ENVELOPE_POSITION[:2]:
+        facts = align_to_schema(facts, FACT_SCHEMA)
+    facts = facts.withColumn("batch_key", F.lit(key)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_facts(facts)
         rejects = quarantined_events(scored, stamp).withColumn("batch_key", F.lit(key))
@@ -145,6 +147,77 @@ def ingest_event_log(stream: DataFrame, store: Store, query_name: str = "clean",
                       query_name=None)
 
 
+def batch_summary(scored: DataFrame) -> DataFrame:
+    """Debug view of one scored batch: totals repeated on one row per reject reason.
+
+    ``valid`` counts valid messages before dedup (unlike the ledger);
+    ``duplicates`` are the valid messages the identity dedup would remove;
+    ``balanced`` checks ``total = valid + quarantined``. The row with a NULL
+    reason counts the valid messages.
+    """
+    totals = scored.agg(F.count(F.lit(1)).alias("total"),
+                        F.count_if(F.col("reject_reason").isNull()).alias("valid"),
+                        F.count_if(F.col("reject_reason").isNotNull()).alias("quarantined"))
+    kept = dedup_batch(valid_events(scored).select(*IDENTITY_KEYS, "source_partition",
+                                                   "source_offset")) \
+        .agg(F.count(F.lit(1)).alias("_kept"))
+    reasons = scored.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("reason_count"))
+    return reasons.crossJoin(totals.crossJoin(kept)).select(
+        "reject_reason", "reason_count", "total", "valid", "quarantined",
+        (F.col("valid") - F.col("_kept")).alias("duplicates"),
+        (F.col("total") == F.col("valid") + F.col("quarantined")).alias("balanced"))
+
+
+def debug_sink(batch: DataFrame, batch_id: int, path: str | None = None,
+               sample: int = 5) -> DataFrame:
+    """The debug sink: summarise a batch, log a few rejected payloads, write nothing else.
+
+    The summary is appended to ``path`` when given. Only ``sample`` rejected
+    rows are taken for the log.
+    """
+    scored = score_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary = batch_summary(scored).withColumn("batch_id", F.lit(int(batch_id)))
+        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+        for r in summary.orderBy(F.col("reason_count").desc()).collect():
+            log.info("batch %s: %s", batch_id, r.asDict())
+        for r in scored.filter(F.col("reject_reason").isNotNull()) \
+                .select("reject_reason", "raw_value").limit(sample).collect():
+            log.info("batch %s sample reject: %s", batch_id, r.asDict())
+        if path:
+            summary.coalesce(1).write.mode("append").parquet(path)
+        return summary
+    finally:
+        scored.unpersist()
+
+
+def noop_sink(batch: DataFrame, batch_id: int) -> None:
+    """The throughput sink: the whole cleaning of the batch, nothing written."""
+    dry_run(batch)
+
+
+def clean_stream(stream: DataFrame, sink: str = "load", store: Store | None = None,
+                 checkpoint: str | None = None, trigger_seconds: int = 0,
+                 query_name: str = "clean", summary_path: str | None = None):
+    """Stateless cleaning of a log stream into one of three sinks.
+
+    ``load`` writes facts, quarantine, rollup partials and the ledger
+    (``load_batch``); ``debug`` logs a per-batch summary (``debug_sink``);
+    ``noop`` runs everything and writes nothing (``dry_run``). Each mode and
+    sink keeps its own checkpoint, so switching sinks never skips data.
+    """
+    if sink == "load":
+        if store is None:
+            raise ValueError("the load sink needs a store")
+        return ingest_event_log(stream, store, query_name, trigger_seconds)
+    if checkpoint is None:
+        if store is None:
+            raise ValueError("a checkpoint folder or a store is needed")
+        checkpoint = store.checkpoint(f"{query_name}-{sink}")
+    handlers = {"debug": lambda df, i: debug_sink(df, i, summary_path), "noop": noop_sink}
+    return run_stream(stream, handlers[sink], checkpoint, trigger_seconds)
+
+
 def current_facts(store: Store, position: list[str] | None = None) -> DataFrame:
     """Committed facts with one row per identity: the earliest loaded position wins.
 

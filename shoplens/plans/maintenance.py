@@ -54,15 +54,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
+class VerificationFailed(RuntimeError):
+    """Rebuilt rollups or loaded tables do not reconcile; names the failed checks."""
+
+
 def rebuild_rollups(current: DataFrame, store: Store, confirm: bool = False,
-                    force: bool = False, version: str | None = None) -> DataFrame:
+                    force: bool = False, version: str | None = None,
+                    compact_first: bool = False, verify: bool = True,
+                    conservation: tuple[DataFrame, DataFrame, DataFrame] | None = None
+                    ) -> DataFrame:
     """Recompute all seven rollups from current facts into a new version.
 
     Refuses without ``confirm``, or while a stream is loading unless
-    ``force``. Every rollup is written under ``rebuilt/<version>/<name>``
-    and the version pointer is switched only after all seven are written,
-    so readers never see a half-rebuilt set. Returns ``rollup, row_count``.
+    ``force``. With ``compact_first`` the current facts are first written
+    as a compacted table in the store and the rollups read that table (one
+    dedup instead of seven); otherwise the frame is persisted for the seven
+    builds. Every rollup is written under ``rebuilt/<version>/<name>`` and
+    the version pointer is switched only after all seven are written, so
+    readers never see a half-rebuilt set. With ``verify`` the new rollups
+    are reconciled with the facts at zero tolerance, and, when
+    ``conservation = (source_total, ledger, quarantine)`` is given, the
+    conservation checks run too; a failure raises ``VerificationFailed``.
+    Returns ``rollup, row_count``.
     """
+    from shoplens.operators import quality as Q
+
     spark = current.sparkSession
     if not confirm:
         raise Refused("rebuild_rollups needs confirm=True; nothing was written")
@@ -70,16 +86,36 @@ def rebuild_rollups(current: DataFrame, store: Store, confirm: bool = False,
         raise Refused("a load is running; pass force=True to rebuild anyway")
     version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     base = store.path("rebuilt", version)
-    current = current.persist()
+    if compact_first:
+        compacted = store.path("compacted", version)
+        write_table(current.repartition("event_date"), compacted, ["event_date"])
+        current = spark.read.parquet(compacted)
+    else:
+        current = current.persist()
     try:
         for name, build in ROLLUPS.items():
             write_table(build(current), os.path.join(base, name))
         write_table(R.session_keys(current), os.path.join(base, SESSION_KEYS))
+        pointer = store.path("rebuilt", "CURRENT")
+        spark.createDataFrame([(version,)], "version string").coalesce(1) \
+            .write.mode("overwrite").text(pointer)
+        if verify:
+            side = Q.rollup_totals(*[spark.read.parquet(os.path.join(base, n)) for n in (
+                "daily_funnel", "hourly_activity", "category_sales", "brand_sales",
+                "daily_uniques", SESSION_KEYS, "daily_buyers", "session_state")])
+            checks = Q.reconcile_rollups(side, Q.reconcile_totals(current), 0, 0, 0.0)
+            if conservation is not None:
+                source_total, ledger, quarantine = conservation
+                cons = Q.reconcile_conservation(source_total, ledger, current, quarantine)
+                checks = checks.select("check_name", "status").unionByName(
+                    cons.select("check_name", "status"))
+            failed = [r[0] for r in checks.filter(F.col("status") == "fail")
+                      .select("check_name").collect()]
+            if failed:
+                raise VerificationFailed("rebuilt rollups do not reconcile: " + ", ".join(failed))
     finally:
-        current.unpersist()
-    pointer = store.path("rebuilt", "CURRENT")
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").text(pointer)
+        if not compact_first:
+            current.unpersist()
     counts = []
     for name in ROLLUPS:
         df = spark.read.parquet(os.path.join(base, name))
@@ -113,6 +149,32 @@ def backfill_revenue(rollup: DataFrame, current: DataFrame) -> DataFrame:
         *keys, "events", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"))
 
 
+def backfill_new_rollup(store: Store, name: str, current: DataFrame) -> DataFrame:
+    """Create a rollup that did not exist (for example ``daily_buyers``) from all history.
+
+    The rollup is computed from current facts and written as a new table
+    under ``backfilled/<name>``; returns it as read back.
+    """
+    path = store.path("backfilled", name)
+    write_table(ROLLUPS[name](current), path)
+    return store.spark.read.parquet(path)
+
+
+def fold_partials(store: Store, name: str) -> DataFrame:
+    """Fold the committed per-batch partials of an additive rollup into one table.
+
+    Partials are merged by sum per key and written to a new versioned
+    location under ``folded/<name>/``; the partial folders are left as they
+    are (a reader of the folded table no longer needs them).
+    """
+    keys, sums = R.ADDITIVE_ROLLUPS[name]
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = store.path("folded", name, version)
+    merged = R.merge_rollup(store.rollup_partials(name), keys, sums)
+    write_table(merged.repartition(*keys[:1]), path)
+    return store.spark.read.parquet(path)
+
+
 def compact_facts(stored: DataFrame, target: str, dates: list[str] | None = None,
                   partition_by: str = "event_date") -> DataFrame:
     """Rewrite facts without superseded versions or repeats into ``target``.

@@ -37,7 +37,8 @@ from shoplens.operators.monitoring import reject_reasons_by_day as reasons_of
 from shoplens.operators.versions import latest_events as latest_of
 from shoplens.plans import audit as A
 from shoplens.plans import maintenance as M
-from shoplens.plans.ingest import current_facts, dry_run_counts, ingest_event_log as ingest
+from shoplens.plans.ingest import batch_summary, current_facts, dry_run_counts
+from shoplens.plans.ingest import ingest_event_log as ingest
 from shoplens.plans.ingest import load_csv_rows
 from shoplens.plans.store import Store
 from shoplens.schemas import CHECK_SCHEMA, ENVELOPE_SCHEMA
@@ -375,16 +376,7 @@ def sample_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_summary_debug(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the whole log as one batch, repeated on each reject-reason row."""
-    s = scored(spark, folder)
-    totals = s.agg(F.count(F.lit(1)).alias("total"),
-                   F.count_if(F.col("reject_reason").isNull()).alias("valid"),
-                   F.count_if(F.col("reject_reason").isNotNull()).alias("quarantined"))
-    kept = dedup_batch(valid_events(s)).agg(F.count(F.lit(1)).alias("_kept"))
-    reasons = s.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("reason_count"))
-    return reasons.crossJoin(totals.crossJoin(kept)).select(
-        "reject_reason", "reason_count", "total", "valid", "quarantined",
-        (F.col("valid") - F.col("_kept")).alias("duplicates"),
-        (F.col("total") == F.col("valid") + F.col("quarantined")).alias("balanced"))
+    return batch_summary(scored(spark, folder))
 
 
 def dry_run_ingest(spark: SparkSession, folder: str) -> DataFrame:
