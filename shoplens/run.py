@@ -69,6 +69,24 @@ def current(spark, folder) -> DataFrame:
     return latest_of(stored(spark, folder))
 
 
+# Columns the multi-branch reports read from current facts.
+SHARED_COLUMNS = ["event_date", "event_time", "event_type", "product_id", "primary_category",
+                  "sub_category", "brand", "price", "user_id", "user_session"]
+
+
+def current_shared(spark, folder, columns: list[str] | None = None) -> DataFrame:
+    """Current facts for a report that reads them in several branches.
+
+    Each branch would prune a different set of columns, so Spark could not
+    reuse one dedup shuffle and would repeat it per branch. Deduplicating
+    once over the needed columns and persisting the result (memory, then
+    local disk) makes every branch read the same partitions.
+    """
+    from pyspark import StorageLevel
+    cols = columns or SHARED_COLUMNS
+    return current(spark, folder).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def csv(spark, folder) -> DataFrame:
     return read_table(spark, folder, "csv_rows")
 
@@ -101,7 +119,7 @@ def brand_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_uniques(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_uniques(current(spark, folder))
+    return R.daily_uniques(current_shared(spark, folder))
 
 
 def daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +135,7 @@ def approx_uniques(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_uniques_range(spark: SparkSession, folder: str, lo=None, hi=None) -> DataFrame:
-    ev = current(spark, folder)
+    ev = current_shared(spark, folder)
     return R.merge_uniques(R.user_bitmaps(ev), R.session_keys(ev), lo, hi)
 
 
@@ -150,7 +168,7 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return K.kpi_summary(current(spark, folder))
+    return K.kpi_summary(current_shared(spark, folder))
 
 
 def funnel_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +202,7 @@ def category_conversion(spark: SparkSession, folder: str, min_views: int = 100,
 
 
 def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    return K.user_engagement(K.kpi_summary(current(spark, folder)))
+    return K.user_engagement(K.kpi_summary(current_shared(spark, folder)))
 
 
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +242,7 @@ def distinct_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_journey(spark: SparkSession, folder: str, user_id: int | None = None, n: int = 100
                  ) -> DataFrame:
-    ev = current(spark, folder)
+    ev = current_shared(spark, folder)
     if user_id is None:
         user_id = K.most_common(ev, "user_id")
     return K.user_journey(ev, user_id, n)
@@ -246,7 +264,7 @@ def approx_distinct_totals(spark: SparkSession, folder: str) -> DataFrame:
 # ---- dashboard ---------------------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return B.kpi_cards(current(spark, folder), **filters)
+    return B.kpi_cards(current_shared(spark, folder), **filters)
 
 
 def events_over_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,7 +457,7 @@ def check_quality_rules(spark: SparkSession, folder: str, lo: str = MONTH_START,
 
 
 def check_revenue_and_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current(spark, folder)
+    cur = current_shared(spark, folder)
     return Q.check_revenue_and_duplicates(stored(spark, folder), cur, R.daily_funnel(cur)) \
         .select("check_name", "observed", "status")
 
