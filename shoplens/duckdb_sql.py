@@ -565,6 +565,25 @@ SELECT CAST(row_number() OVER (ORDER BY view_to_purchase DESC, primary_category)
          AS rank, primary_category, views, purchases, view_to_purchase
 FROM r QUALIFY rank <= 15"""
 
+BRAND_CONVERSION_SQL = _C + f""",
+per AS (SELECT brand, count(*) FILTER (WHERE event_type = 'view') AS views,
+               count(*) FILTER (WHERE event_type = 'cart') AS carts,
+               count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+        FROM cur GROUP BY 1 HAVING count(*) FILTER (WHERE event_type = 'view') >= 100),
+r AS (SELECT *, {_ratio('purchases', 'views', 4)} AS view_to_purchase FROM per)
+SELECT CAST(row_number() OVER (ORDER BY view_to_purchase DESC, brand) AS INTEGER) AS rank,
+       brand, views, carts, purchases, view_to_purchase
+FROM r QUALIFY rank <= 15"""
+
+SESSION_DURATION_DAILY_SQL = _SESS + f""",
+d AS (SELECT CAST(first_event AS DATE) AS event_date, count(*) AS sessions,
+             sum(epoch(last_event) - epoch(first_event)) AS dur,
+             max(epoch(last_event) - epoch(first_event)) AS mx, sum(events) AS ev
+      FROM sess GROUP BY 1)
+SELECT event_date, sessions, {_ratio('dur', 'sessions', 2)} AS avg_duration_seconds,
+       CAST(mx AS BIGINT) AS max_duration_seconds, {_ratio('ev', 'sessions', 2)} AS avg_events
+FROM d"""
+
 REPEAT_BUYERS_SQL = _C + f""",
 per AS (SELECT user_id, count(*) AS n FROM cur WHERE event_type = 'purchase' GROUP BY 1),
 d AS (SELECT count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
@@ -824,6 +843,8 @@ ORACLE_SQL: dict[str, str] = {
     "category_share": CATEGORY_SHARE_SQL,
     "category_conversion": CATEGORY_CONVERSION_SQL,
     "repeat_buyers": REPEAT_BUYERS_SQL,
+    "brand_conversion": BRAND_CONVERSION_SQL,
+    "session_duration_daily": SESSION_DURATION_DAILY_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
     "user_cart_abandonment": USER_CART_ABANDONMENT_SQL,
     "bounce_rate": BOUNCE_RATE_SQL,

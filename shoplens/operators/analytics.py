@@ -222,6 +222,39 @@ def category_conversion(daily_funnel: DataFrame, min_views: int = 100, n: int =
         .select("rank", "primary_category", "views", "purchases", "view_to_purchase")
 
 
+def brand_conversion(ev: DataFrame, min_views: int = 100, n: int = 15) -> DataFrame:
+    """Best view-to-purchase brands among those with enough views.
+
+    Per brand (as stored, 'unknown' included): views, carts, purchases and
+    ``view_to_purchase`` (4 dp); brands with ``views >= min_views``; the
+    ``n`` best by rate, ties by brand, with a rank.
+    """
+    t = F.col("event_type")
+    per = ev.groupBy("brand").agg(F.count_if(t == "view").alias("views"),
+                                  F.count_if(t == "cart").alias("carts"),
+                                  F.count_if(t == "purchase").alias("purchases"))
+    per = per.filter(F.col("views") >= min_views) \
+        .withColumn("view_to_purchase", ratio(F.col("purchases"), F.col("views"), 4))
+    return _top(per, [F.col("view_to_purchase").desc(), F.col("brand").asc()], n) \
+        .select("rank", "brand", "views", "carts", "purchases", "view_to_purchase")
+
+
+def session_duration_daily(sessions: DataFrame) -> DataFrame:
+    """Per day of a session's first event: sessions, mean and longest duration, mean events.
+
+    Duration is ``last_event - first_event`` in whole seconds; the means are
+    rounded half up to 2 decimals.
+    """
+    dur = F.unix_seconds("last_event") - F.unix_seconds("first_event")
+    d = sessions.groupBy(F.to_date("first_event").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(dur).alias("_dur"),
+        F.max(dur).alias("max_duration_seconds"), F.sum("events").alias("_events"))
+    return d.select("event_date", "sessions",
+                    ratio(F.col("_dur"), F.col("sessions"), 2).alias("avg_duration_seconds"),
+                    F.col("max_duration_seconds").cast("bigint").alias("max_duration_seconds"),
+                    ratio(F.col("_events"), F.col("sessions"), 2).alias("avg_events"))
+
+
 def repeat_buyers(ev: DataFrame) -> DataFrame:
     """Buyers, buyers with two or more purchase events, rate, mean and max."""
     per = ev.filter(_purchase()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))

@@ -205,6 +205,15 @@ def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return K.user_engagement(K.kpi_summary(current_shared(spark, folder)))
 
 
+def brand_conversion(spark: SparkSession, folder: str, min_views: int = 100, n: int = 15
+                     ) -> DataFrame:
+    return K.brand_conversion(current(spark, folder), min_views, n)
+
+
+def session_duration_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return K.session_duration_daily(R.session_state(current(spark, folder)))
+
+
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return K.repeat_buyers(current(spark, folder))
 
