@@ -55,11 +55,25 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+# Target rows per fact file and day; a batch's valid rows are spread over
+# ceil(rows / this) identity-hash groups per day, each written by one task.
+ROWS_PER_FILE = 1_000_000
+
+
 def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
-                signature: str, position: list[str],
+                signature: str, position: list[str], total: int, rejected: int,
                 before_ledger: Callable[[int, str], None] | None = None,
-                clock: dt.datetime | None = None) -> dict | None:
-    """Write one scored, signed batch; returns its ledger row, or None if skipped."""
+                clock: dt.datetime | None = None,
+                rows_per_file: int = ROWS_PER_FILE) -> dict | None:
+    """Write one scored, signed batch; returns its ledger row, or None if skipped.
+
+    ``total`` and ``rejected`` are the batch's message counts. Valid rows are
+    shuffled once, on (event_date, a hash of the identity modulo
+    ``ceil(valid / rows_per_file)``): the dedup window is partitioned by
+    those columns plus the identity, so it needs no second exchange, and each
+    task writes whole (day, group) slices, one file each, instead of one
+    file per task and day.
+    """
     if store.is_replayed(query_name, signature):
         log.info("batch %s skipped: %s is already in the ledger", batch_id, signature)
         return None
@@ -67,7 +81,13 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
     clock = clock or _now()
     stamp = F.lit(clock).cast("timestamp")
 
-    valid = dedup_batch(fact_inputs(valid_events(scored), position), order_by=position)
+    groups = max(1, -(-(total - rejected) // rows_per_file))
+    inputs = fact_inputs(valid_events(scored), position) \
+        .withColumn("event_date", F.to_date("event_time")) \
+        .withColumn("_group", F.pmod(F.xxhash64(*IDENTITY_KEYS), F.lit(groups)))
+    laid_out = inputs.repartition("event_date", "_group")
+    valid = dedup_batch(laid_out, order_by=position,
+                        keys=["event_date", "_group", *IDENTITY_KEYS]).drop("_group")
     facts = fact_rows(valid, position, ingested_at=stamp)
     if position == ENVELOPE_POSITION[:2]:
         facts = align_to_schema(facts, FACT_SCHEMA)
@@ -78,9 +98,6 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
         store.write_quarantine(rejects)
         for name, build in INCREMENTAL_ROLLUPS.items():
             store.write_partial(name, build(facts).withColumn("batch_key", F.lit(key)))
-        counts = scored.agg(F.count(F.lit(1)).alias("total"),
-                            F.count_if(F.col("reject_reason").isNotNull()).alias("bad"),
-                            F.count_if(F.col("reject_reason").isNull()).alias("good")).first()
         valid_rows = facts.count()
     finally:
         facts.unpersist()
@@ -88,9 +105,9 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
         before_ledger(batch_id, signature)
     row = {
         "query_name": query_name, "batch_id": int(batch_id), "batch_key": key,
-        "signature": signature, "total_rows": int(counts["total"]),
-        "valid_rows": int(valid_rows), "quarantined_rows": int(counts["bad"]),
-        "duplicates_removed": int(counts["good"] - valid_rows),
+        "signature": signature, "total_rows": int(total),
+        "valid_rows": int(valid_rows), "quarantined_rows": int(rejected),
+        "duplicates_removed": int(total - rejected - valid_rows),
         "processed_at": clock,
     }
     store.append_ledger(row)
@@ -98,6 +115,33 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
     return row
 
 
+def keep_payload_of_rejects(scored: DataFrame) -> DataFrame:
+    """Drop the payload text of valid rows (only the quarantine stores it).
+
+    The persisted batch then holds typed fields for every message but the
+    raw JSON only for the few rejected ones.
+    """
+    return scored.withColumn("raw_value",
+                             F.when(F.col("reject_reason").isNotNull(), F.col("raw_value")))
+
+
+def profile_batch(scored: DataFrame) -> tuple[str, int, int] | None:
+    """Signature, message count and rejected count of a scored batch, in one pass.
+
+    One row per log partition is collected (its offset range and counts);
+    an empty batch gives None.
+    """
+    parts = scored.groupBy("source_partition").agg(
+        F.min("source_offset").alias("lo"), F.max("source_offset").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("bad")).collect()
+    if not parts:
+        return None
+    parts = sorted(parts, key=lambda r: r["source_partition"])
+    signature = ";".join(f"{r['source_partition']}:{r['lo']}-{r['hi']}" for r in parts)
+    return signature, sum(r["n"] for r in parts), sum(r["bad"] for r in parts)
+
+
 def load_batch(batch: DataFrame, batch_id: int, store: Store, query_name: str = "clean",
                before_ledger: Callable[[int, str], None] | None = None,
                min_partitions: int | None = None) -> dict | None:
@@ -107,13 +151,16 @@ def load_batch(batch: DataFrame, batch_id: int, store: Store, query_name: str =
     cluster's parallelism) is spread first, so parsing uses every core.
     """
     use_utc(batch.sparkSession)
-    scored = score_events(spread(batch, min_partitions)).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = keep_payload_of_rejects(score_events(spread(batch, min_partitions))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if scored.isEmpty():
+        profile = profile_batch(scored)
+        if profile is None:
             return None
-        signature = batch_signature(scored).first()["signature"]
-        return load_scored(scored, store, batch_id, query_name, signature, ["source_partition",
-                           "source_offset"], before_ledger)
+        signature, total, rejected = profile
+        return load_scored(scored, store, batch_id, query_name, signature,
+                           ["source_partition", "source_offset"], total, rejected,
+                           before_ledger)
     finally:
         scored.unpersist()
 
@@ -290,15 +337,17 @@ def load_csv_rows(rows: DataFrame, store: Store, batch_id: int = 0,
     scored = score_csv_rows(rows.select(*FILE_POSITION, *RAW_FIELDS, payload.alias("raw_value"))) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if scored.isEmpty():
+        # One row per file of the batch: its row count, last line and rejects.
+        files = scored.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("n"), F.max("line_number").alias("last"),
+            F.count_if(F.col("reject_reason").isNotNull()).alias("bad")).collect()
+        if not files:
             return None
         if signature is None:
-            per_file = scored.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"),
-                                                       F.max("line_number").alias("last"))
-            signature = per_file.agg(F.array_join(F.sort_array(F.collect_list(
-                F.format_string("%s:%d:%d", "file_name", "n", "last"))), ";")).first()[0]
+            signature = ";".join(sorted(f"{r['file_name']}:{r['n']}:{r['last']}" for r in files))
+        total, rejected = sum(r["n"] for r in files), sum(r["bad"] for r in files)
         return load_scored(scored, store, batch_id, query_name, signature, FILE_POSITION,
-                           before_ledger)
+                           total, rejected, before_ledger)
     finally:
         scored.unpersist()
 

@@ -47,13 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
-        return configured
+        return configured.removeprefix("file:")
     local = tempfile.mkdtemp(prefix="shoplens-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return sc.getCheckpointDir().removeprefix("file:")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

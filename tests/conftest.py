@@ -15,10 +15,8 @@ def data_root() -> str:
 def spark():
     s = build_session("local[*]", shuffle_partitions=8, app_name="shoplens-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        local = tempfile.mkdtemp(prefix="run-")
-        s.sparkContext.setCheckpointDir(local)
-        s.conf.set("spark.checkpoint.dir", local)
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield s
 
 
