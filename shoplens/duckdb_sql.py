@@ -163,14 +163,6 @@ kept AS (
 SELECT event_time, {_FEATURES}, source_partition, source_offset
 FROM kept"""
 
-RELOADED_FACTS_SQL = "WITH " + SCORED_LOG_CTE + f""",
-kept AS (
-  SELECT * FROM scored WHERE reject_reason IS NULL
-  QUALIFY row_number() OVER (PARTITION BY {_IDENT} ORDER BY source_partition, source_offset) = 1)
-SELECT event_time, event_type, product_id, user_id, COALESCE(user_session, '') AS user_session,
-       COALESCE(price_decimal, CAST(0 AS DECIMAL(10,2))) AS price, source_partition, source_offset
-FROM kept"""
-
 LOADED_CSV_FACTS_SQL = "WITH " + SCORED_CSV_CTE + f""",
 kept AS (
   SELECT * FROM scored WHERE reject_reason IS NULL
@@ -802,7 +794,6 @@ SELECT DISTINCT o.* FROM o JOIN s ON o.ordinal >= s.lo AND o.ordinal < s.lo + s.
 ORACLE_SQL: dict[str, str] = {
     "score_events": SCORE_EVENTS_SQL,
     "dedup_batch": DEDUP_BATCH_SQL,
-    "reload_after_crash": RELOADED_FACTS_SQL,
     "load_dropped_csv": LOADED_CSV_FACTS_SQL,
     "dry_run_ingest": DRY_RUN_COUNTS_SQL,
     "batch_summary_debug": BATCH_SUMMARY_SQL,

@@ -9,10 +9,7 @@ from compare import diff, duck, rows_of_duck, rows_of_spark
 
 # Reports whose function in ``shoplens.run`` has another name.
 FUNCTION = {"dedup_batch": "dedup_batch_report"}
-# Reports checked elsewhere (they replay the log as a stream first).
-ELSEWHERE = {"reload_after_crash"}
-
-NAMES = sorted(n for n in ORACLE_SQL if n not in ELSEWHERE)
+NAMES = sorted(ORACLE_SQL)
 
 
 @pytest.mark.parametrize("name", NAMES)
