@@ -36,12 +36,12 @@ from shoplens.operators.cleaning import (
     score_events,
     valid_events,
 )
-from shoplens.operators.ledger import batch_signature, file_signature
+from shoplens.operators.ledger import file_signature
 from shoplens.operators.rollups import daily_funnel
 from shoplens.plans.store import Store, batch_key
 from shoplens.schemas import FACT_SCHEMA, IDENTITY_KEYS, RAW_FIELDS
 from shoplens.session import use_utc
-from shoplens.sources.files import align_to_schema, spread
+from shoplens.sources.files import align_to_schema, csv_lines, stream_event_csv, spread
 
 log = logging.getLogger("shoplens.ingest")
 
@@ -165,8 +165,9 @@ def load_batch(batch: DataFrame, batch_id: int, store: Store, query_name: str =
         scored.unpersist()
 
 
-def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], object], checkpoint: str,
-               trigger_seconds: int = 0, query_name: str | None = None, timeout: float | None = None):
+def drain_and_resume(stream: DataFrame, handler: Callable[[DataFrame, int], object],
+                     checkpoint: str, trigger_seconds: int = 0, query_name: str | None = None,
+                     timeout: float | None = None):
     """Start a ``foreachBatch`` stream; trigger 0 drains what is there and stops.
 
     With ``trigger_seconds > 0`` the stream fires every N seconds and keeps
@@ -190,8 +191,7 @@ def ingest_event_log(stream: DataFrame, store: Store, query_name: str = "clean",
     """Load a stream of log envelopes into the store (see module doc)."""
     def handler(df: DataFrame, batch_id: int) -> None:
         load_batch(df, batch_id, store, query_name, before_ledger, min_partitions)
-    return run_stream(stream, handler, store.checkpoint(query_name), trigger_seconds,
-                      query_name=None)
+    return drain_and_resume(stream, handler, store.checkpoint(query_name), trigger_seconds)
 
 
 def batch_summary(scored: DataFrame) -> DataFrame:
@@ -262,7 +262,7 @@ def clean_stream(stream: DataFrame, sink: str = "load", store: Store | None = No
             raise ValueError("a checkpoint folder or a store is needed")
         checkpoint = store.checkpoint(f"{query_name}-{sink}")
     handlers = {"debug": lambda df, i: debug_sink(df, i, summary_path), "noop": noop_sink}
-    return run_stream(stream, handlers[sink], checkpoint, trigger_seconds)
+    return drain_and_resume(stream, handlers[sink], checkpoint, trigger_seconds)
 
 
 def current_facts(store: Store, position: list[str] | None = None) -> DataFrame:
@@ -284,44 +284,6 @@ def current_facts(store: Store, position: list[str] | None = None) -> DataFrame:
 FILE_POSITION = ["file_name", "line_number"]
 
 
-def csv_lines(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``path, value``) into numbered CSV lines.
-
-    Line 1 is the header and is not a row; lines keep their number, so a
-    rejected row can be traced to its file and line.
-    """
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    lines = files.select(name.alias("file_name"),
-                         F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
-    lines = lines.filter((F.col("pos") > 0) & (F.length("line") > 0))
-    schema = ", ".join(f"{n} STRING" for n in RAW_FIELDS)
-    parsed = F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"})
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"),
-                        *[parsed[n].alias(n) for n in RAW_FIELDS])
-
-
-def read_csv_inbox(spark: SparkSession, inbox: str, archive: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch an inbox for dropped ``*.csv`` files (``.tmp`` uploads never match).
-
-    Each file is read whole so every row keeps its exact line number; with
-    ``archive`` a file is moved there after its batch commits, so it is
-    never read twice.
-    """
-    use_utc(spark)
-    reader = spark.readStream.option("pathGlobFilter", "*.csv")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    files = reader.text(inbox, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").alias("file_modification_time"),
-        "value")
-    return files
-
-
 def load_csv_rows(rows: DataFrame, store: Store, batch_id: int = 0,
                   query_name: str = "csv_load", signature: str | None = None,
                   before_ledger: Callable[[int, str], None] | None = None) -> dict | None:
@@ -360,7 +322,7 @@ def load_dropped_csv(spark: SparkSession, inbox: str, store: Store, archive: str
     Each batch is signed by its sorted ``name:size:mtime`` file list, so a
     replayed batch of the same files is skipped.
     """
-    stream = read_csv_inbox(spark, inbox, archive, max_files_per_trigger)
+    stream = stream_event_csv(spark, inbox, archive, max_files_per_trigger)
 
     def handler(files: DataFrame, batch_id: int) -> None:
         files = files.persist(StorageLevel.MEMORY_AND_DISK)
@@ -372,7 +334,7 @@ def load_dropped_csv(spark: SparkSession, inbox: str, store: Store, archive: str
             load_csv_rows(csv_lines(files), store, batch_id, query_name, sig)
         finally:
             files.unpersist()
-    return run_stream(stream, handler, store.checkpoint(query_name), trigger_seconds)
+    return drain_and_resume(stream, handler, store.checkpoint(query_name), trigger_seconds)
 
 
 # ---- dry run ----------------------------------------------------------------------------

@@ -6,7 +6,6 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from shoplens.operators.rollups import ADDITIVE_ROLLUPS, daily_funnel, merge_rollup
 from shoplens.plans.ingest import current_facts, ingest_event_log, load_csv_rows
@@ -58,9 +57,9 @@ def test_load_replay_and_restart(spark):
     ingest_event_log(_stream(spark, inbox), store)
     assert store.ledger().count() == 3 and _facts(store) == first
     # A replay under a new checkpoint re-reads everything; every signature is skipped.
-    from shoplens.plans.ingest import load_batch, run_stream
-    run_stream(_stream(spark, inbox), lambda df, i: load_batch(df, i, store),
-               store.path("checkpoints", "again"))
+    from shoplens.plans.ingest import load_batch, drain_and_resume
+    drain_and_resume(_stream(spark, inbox), lambda df, i: load_batch(df, i, store),
+                     store.path("checkpoints", "again"))
     assert store.ledger().count() == 3 and _facts(store) == first
 
 
