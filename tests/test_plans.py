@@ -42,6 +42,21 @@ def test_rollups_scan_only_needed_columns(spark, sf01):
         assert unused not in read
 
 
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf01):
+    for name in ("session_state", "latest_checks", "brand_sales"):
+        p = getattr(run, name)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+        assert "partial_" in p, name                # map-side partial aggregate
+    funnel = plan(run.ordered_funnel(spark, sf01))
+    # Sessions are cut into day buckets: the window is partitioned by (session, bucket).
+    assert "hashpartitioning(_key" in funnel and "_b#" in funnel
+
+
+def test_one_row_totals_are_broadcast(spark, sf01):
+    p = plan(run.profile_event_types(spark, sf01))
+    assert "BroadcastNestedLoopJoin" in p or "BroadcastExchange" in p
+    assert "WindowExec" not in p and "Window [" not in p
+
+
 NO_SIDE_EFFECTS = [
     "daily_funnel", "hourly_activity", "category_sales", "brand_sales", "daily_uniques",
     "daily_buyers", "session_state", "approx_uniques", "daily_uniques_range",
