@@ -80,7 +80,8 @@ def quality_audit(checks: DataFrame, history_path: str, job: str = "quality_audi
     rows = as_history(checks, job, run_id)
     recorded, err = record_checks(rows, history_path)
     if err is None:
-        recorded = checks.sparkSession.read.parquet(history_path) \
+        from shoplens.plans.store import read_back
+        recorded = read_back(checks.sparkSession, history_path, rows.schema) \
             .filter((F.col("job") == job) & (F.col("run_id") == run_id)).drop("checked_month")
     gated = Q.gate(recorded, strict)
     if enforce:

@@ -271,7 +271,7 @@ def current_facts(store: Store, position: list[str] | None = None) -> DataFrame:
     Cross-batch repeats of an identity are collapsed on read (merge on read);
     the window includes ``event_date`` so date filters reach the scan.
     """
-    facts = store.facts()
+    facts = store.facts(position)
     if position is None:
         position = [c for c in ("source_partition", "source_offset", "file_name", "line_number")
                     if c in facts.columns]

@@ -13,10 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.operators import rollups as R
 from shoplens.operators.versions import latest_events
-from shoplens.plans.store import FACT_SORT, Store
+from shoplens.plans.store import FACT_SORT, Store, _exists, read_back
 
 
 class Refused(RuntimeError):
@@ -44,14 +45,23 @@ def streaming_active(spark: SparkSession) -> bool:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None, codec: str = "zstd",
-                mode: str = "overwrite") -> None:
-    """Write a Parquet table with an explicit layout (partitions, sort, codec)."""
+                mode: str = "overwrite") -> DataFrame:
+    """Write a Parquet table with an explicit layout (partitions, sort, codec).
+
+    Returns the table as read back from ``path`` (an empty frame of the same
+    columns when nothing was written, with partition columns last, as a
+    partitioned read would give them).
+    """
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     w = df.write.mode(mode).option("compression", codec)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    parts = list(partition_by or [])
+    schema = T.StructType([f for f in df.schema.fields if f.name not in parts]
+                          + [df.schema[p] for p in parts])
+    return read_back(df.sparkSession, path, schema)
 
 
 class VerificationFailed(RuntimeError):
@@ -88,8 +98,7 @@ def rebuild_rollups(current: DataFrame, store: Store, confirm: bool = False,
     base = store.path("rebuilt", version)
     if compact_first:
         compacted = store.path("compacted", version)
-        write_table(current.repartition("event_date"), compacted, ["event_date"])
-        current = spark.read.parquet(compacted)
+        current = write_table(current.repartition("event_date"), compacted, ["event_date"])
     else:
         current = current.persist()
     try:
@@ -190,9 +199,8 @@ def compact_facts(stored: DataFrame, target: str, dates: list[str] | None = None
         out = latest_events(chosen).unionByName(rest)
     else:
         out = latest_events(stored)
-    write_table(out.repartition(partition_by), target, [partition_by],
-                [c for c in FACT_SORT if c != partition_by])
-    return stored.sparkSession.read.parquet(target)
+    return write_table(out.repartition(partition_by), target, [partition_by],
+                       [c for c in FACT_SORT if c != partition_by])
 
 
 def relayout(stored: DataFrame, target: str, partition_by: str | None = "event_date",
@@ -209,8 +217,7 @@ def relayout(stored: DataFrame, target: str, partition_by: str | None = "event_d
         df = df.withColumn("event_month", F.date_format("event_date", "yyyy-MM"))
     n = max(1, stored.sparkSession.sparkContext.defaultParallelism)
     df = df.repartitionByRange(n, *sort_by)
-    write_table(df, target, [partition_by] if partition_by else None, sort_by, codec)
-    out = stored.sparkSession.read.parquet(target)
+    out = write_table(df, target, [partition_by] if partition_by else None, sort_by, codec)
     return out.drop("event_month") if partition_by == "event_month" else out
 
 
@@ -223,6 +230,11 @@ def layout_report(spark: SparkSession, tables: dict[str, str], limit: int = 1000
     """
     parts = []
     for name, path in tables.items():
+        if not _exists(spark, path):
+            parts.append(spark.createDataFrame(
+                [(name, 0, 0, 0, 0, 0)], "table string, rows bigint, bytes bigint, files bigint, "
+                "max_files_per_partition bigint, partitions bigint"))
+            continue
         df = spark.read.parquet(path).select(
             F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
         per_file = df.groupBy("f").agg(F.count(F.lit(1)).alias("rows"), F.max("s").alias("bytes"))
@@ -243,18 +255,21 @@ def layout_report(spark: SparkSession, tables: dict[str, str], limit: int = 1000
 
 
 def expire_rows(store: Store, table: str, time_col: str, days: int, now: str,
-                month_col: str) -> DataFrame:
+                month_col: str, schema: T.StructType | None = None) -> DataFrame:
     """Retention on a month-partitioned table of the store.
 
     Rows with ``time_col <= now - days`` are dropped. Months wholly before
     the cutoff are dropped as whole partitions (folders of an owned store);
     only the month containing the cutoff is rewritten, through a dynamic
-    partition overwrite; later months are not touched. Returns the table.
+    partition overwrite; later months are not touched. Returns the table
+    (empty, of ``schema``, when it holds no rows).
     """
     spark = store.spark
     path = store.path(table)
     cutoff = dt.datetime.fromisoformat(now) - dt.timedelta(days=days)
     boundary = cutoff.strftime("%Y-%m")
+    if not store.exists(table):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
     months = [r[0] for r in df.select(month_col).distinct().collect()]
     for m in months:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.schemas import CHECK_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA
+from shoplens.schemas import CHECK_SCHEMA, FACT_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA
 
 # Sort order of fact files: type first, then date, category, product, user,
 # time, session, so Parquet min/max statistics prune the common filters.
@@ -43,6 +43,32 @@ def batch_key(query_name: str, signature: str) -> str:
     return "b" + hashlib.sha1(f"{query_name}|{signature}".encode()).hexdigest()[:20]
 
 
+# Columns of the per-batch partials of each incrementally kept rollup.
+PARTIAL_SCHEMAS = {
+    "daily_funnel": "event_date date, event_type string, primary_category string, "
+                    "events bigint, revenue decimal(38,2), batch_key string",
+}
+
+_POSITION_TYPES = {"source_partition": T.IntegerType(), "source_offset": T.LongType(),
+                   "file_name": T.StringType(), "line_number": T.LongType()}
+
+
+def empty_fact_schema(position: list[str] | None = None) -> T.StructType:
+    """Fact columns with the given position columns, plus the batch key."""
+    position = position or ["source_partition", "source_offset"]
+    fields = [f for f in FACT_SCHEMA.fields if f.name not in _POSITION_TYPES]
+    at = [f.name for f in fields].index("dq_flags") + 1
+    fields = fields[:at] + [T.StructField(p, _POSITION_TYPES[p]) for p in position] + fields[at:]
+    return T.StructType(fields + [T.StructField("batch_key", T.StringType())])
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table this process just wrote; an empty write gives an empty frame."""
+    if _exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -135,15 +161,18 @@ class Store:
         """Batch keys present in the ledger."""
         return self.ledger().select("batch_key").distinct()
 
-    def facts(self, schema: T.StructType | None = None) -> DataFrame:
+    def facts(self, position: list[str] | None = None) -> DataFrame:
         """Fact rows of committed batches only.
 
         The semi join is on the ``batch_key`` partition column; Spark can
-        use the small ledger side for dynamic partition pruning.
+        use the small ledger side for dynamic partition pruning. A store
+        with no facts yet gives an empty frame of the fact schema, with
+        ``position`` (default the log position) as its position columns.
         """
-        if schema is not None and not _exists(self.spark, self.facts_path):
-            return self.spark.createDataFrame([], schema.add("batch_key", T.StringType()))
-        return self._read(self.facts_path, None).join(self.committed(), "batch_key", "left_semi")
+        if not _exists(self.spark, self.facts_path):
+            return self.spark.createDataFrame([], empty_fact_schema(position))
+        return self.spark.read.parquet(self.facts_path) \
+            .join(self.committed(), "batch_key", "left_semi")
 
     def has_facts(self) -> bool:
         return _exists(self.spark, self.facts_path)
@@ -161,6 +190,9 @@ class Store:
         return q.dropDuplicates(["batch_key", *pos])
 
     def rollup_partials(self, name: str) -> DataFrame:
+        """Committed per-batch partial rows of a rollup (empty before the first load)."""
+        if not _exists(self.spark, self.rollup_path(name)):
+            return self.spark.createDataFrame([], PARTIAL_SCHEMAS[name])
         return self.spark.read.parquet(self.rollup_path(name)) \
             .join(self.committed(), "batch_key", "left_semi")
 

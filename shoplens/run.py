@@ -40,7 +40,7 @@ from shoplens.plans import maintenance as M
 from shoplens.plans.ingest import batch_summary, current_facts, dry_run_counts
 from shoplens.plans.ingest import ingest_event_log as ingest
 from shoplens.plans.ingest import load_csv_rows
-from shoplens.plans.store import Store
+from shoplens.plans.store import Store, read_back
 from shoplens.schemas import CHECK_SCHEMA, ENVELOPE_SCHEMA
 from shoplens.sources.envelope import to_envelope as envelope_of
 from shoplens.sources.files import read_event_log, read_table, spread
@@ -354,7 +354,8 @@ def quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.create(spark, "quarantine")
     rows = quarantine_rows(scored(spark, folder)).withColumn("batch_key", F.lit("all"))
     store.write_quarantine(rows)
-    return spark.read.parquet(store.quarantine_path).select(
+    schema = rows.withColumn("quarantined_month", F.lit("")).schema
+    return read_back(spark, store.quarantine_path, schema).select(
         "source_partition", "source_offset", "source_timestamp", "reject_reason", "raw_value",
         "quarantined_at")
 
@@ -439,7 +440,7 @@ def load_dropped_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load every finished file of the inbox listing (``csv_rows``) into a new store."""
     store = Store.create(spark, "csv-load")
     load_csv_rows(csv(spark, folder), store)
-    return current_facts(store).select(
+    return current_facts(store, ["file_name", "line_number"]).select(
         "event_time", "event_date", "event_type", "product_id", "category_id", "category_code",
         "primary_category", "sub_category", "category_depth", "brand", "price", "user_id",
         "user_session", "dq_flags", "file_name", "line_number")
@@ -521,7 +522,7 @@ def record_checks(spark: SparkSession, folder: str) -> DataFrame:
     _, err = A.record_checks(history(spark, folder), store.history_path)
     if err is not None:
         raise err
-    return spark.read.parquet(store.history_path).drop("checked_month")
+    return read_back(spark, store.history_path, CHECK_SCHEMA).drop("checked_month")
 
 
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,10 +577,8 @@ def backfill_rollup(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.create(spark, "backfill")
     cur = current(spark, folder)
     path = store.path("hourly_activity")
-    M.write_table(R.hourly_activity(cur).drop("revenue"), path)
-    filled = M.backfill_revenue(spark.read.parquet(path), cur)
-    M.write_table(filled, store.path("hourly_activity_v2"))
-    return spark.read.parquet(store.path("hourly_activity_v2"))
+    events_only = M.write_table(R.hourly_activity(cur).drop("revenue"), path)
+    return M.write_table(M.backfill_revenue(events_only, cur), store.path("hourly_activity_v2"))
 
 
 def expire_check_history(spark: SparkSession, folder: str, now: str = "2026-04-01 00:00:00",
@@ -587,7 +586,7 @@ def expire_check_history(spark: SparkSession, folder: str, now: str = "2026-04-0
     store = Store.create(spark, "retention")
     h = history(spark, folder).withColumn("checked_month", F.date_format("checked_at", "yyyy-MM"))
     h.write.partitionBy("checked_month").parquet(store.history_path)
-    out = M.expire_rows(store, "history", "checked_at", days, now, "checked_month")
+    out = M.expire_rows(store, "history", "checked_at", days, now, "checked_month", h.schema)
     return out.drop("checked_month")
 
 
@@ -596,9 +595,8 @@ def reset_tables(spark: SparkSession, folder: str, dates: list[str] | None = Non
     """Copy the facts into a new store, then reset it (all, or only ``dates``)."""
     store = Store.create(spark, "reset")
     st = stored(spark, folder)
-    M.write_table(st, store.facts_path, ["event_date"])
+    facts_now = M.write_table(st, store.facts_path, ["event_date"])
     M.rebuild_rollups(latest_of(st), store, confirm=True)
-    facts_now = spark.read.parquet(store.facts_path)
     remaining = facts_now.filter(~F.col("event_date").isin(*[F.lit(d).cast("date")
                                                              for d in (dates or [])]))
     M.reset_tables(store, dates, rebuild=latest_of(remaining) if dates else None)
