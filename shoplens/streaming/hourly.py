@@ -42,18 +42,26 @@ def hourly_funnel_stream(envelopes: DataFrame, window: str = "1 hour",
     return hourly_funnel(valid_events(score_events(envelopes)), window, delay)
 
 
-def start_hourly_funnel(envelopes: DataFrame, path: str, checkpoint: str,
+def start_hourly_funnel(envelopes: DataFrame, path: str | None, checkpoint: str,
                         trigger_seconds: int = 0, window: str = "1 hour",
-                        delay: str = "10 minutes"):
-    """Run the hourly window stream into a Parquet sink in append mode.
+                        delay: str = "10 minutes", sink: str = "parquet",
+                        query_name: str = "hourly_funnel"):
+    """Run the hourly window stream.
 
-    Append mode writes each window once, when the watermark closes it; rows
-    arriving later than ``delay`` for a closed window are dropped and show
-    up in the query progress as ``numRowsDroppedByWatermark``.
+    With ``sink='parquet'`` (append mode) each window is written once, when
+    the watermark closes it. With ``sink='console'`` or ``'memory'`` (update
+    mode) every trigger emits the windows it changed, the memory sink as the
+    table ``query_name``. In both modes rows arriving later than ``delay``
+    for a closed window are dropped and show up in the query progress as
+    ``numRowsDroppedByWatermark``.
     """
     agg = hourly_funnel_stream(envelopes, window, delay)
-    writer = (agg.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
+    if sink == "parquet":
+        writer = (agg.writeStream.format("parquet").outputMode("append")
+                  .option("path", path).option("checkpointLocation", checkpoint))
+    else:
+        writer = (agg.writeStream.format(sink).outputMode("update").queryName(query_name)
+                  .option("checkpointLocation", checkpoint))
     if trigger_seconds:
         return writer.trigger(processingTime=f"{int(trigger_seconds)} seconds").start()
     q = writer.trigger(availableNow=True).start()

@@ -77,6 +77,19 @@ def test_watermark_drops_rows_of_closed_windows(spark):
     assert (report["batches"], report["rows"]) == (3, 3)
 
 
+def test_hourly_updates_to_memory(spark):
+    t = dt.datetime(2026, 3, 10, 12, 0)
+    rows = [event("2026-03-10 12:05:00 UTC", "purchase", price="2.00", product_id="1"),
+            event("2026-03-10 12:06:00 UTC", "view", product_id="2")]
+    inbox = _inbox(spark, [(rows, t)])
+    ck = tempfile.mkdtemp(prefix="run-ck-")
+    start_hourly_funnel(read_event_log(spark, inbox), None, ck, sink="memory",
+                        query_name="hourly_updates")
+    got = {r["event_type"]: (r["events"], float(r["revenue"]))
+           for r in spark.sql("SELECT * FROM hourly_updates").collect()}
+    assert got == {"purchase": (1, 2.0), "view": (1, 0.0)}
+
+
 def test_rebuild_compact_first_and_backfills(spark):
     rows = [event(f"2026-03-0{d} 10:00:0{i} UTC", t, product_id=str(i), user_id=str(d + i),
                   user_session=f"s{d}", price="2.00")
