@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money, ratio
@@ -86,6 +86,6 @@ def activity_by_weekday(hourly_profile: DataFrame) -> DataFrame:
 def event_type_mix(daily_funnel: DataFrame) -> DataFrame:
     """Share of each event type among all events (percent, 2 dp)."""
     per = daily_funnel.groupBy("event_type").agg(F.sum("events").cast("bigint").alias("events"))
-    total = F.sum("events").over(Window.partitionBy())
-    return per.select("event_type", "events",
-                      ratio(F.col("events") * 100, total, 2).alias("share_pct"))
+    total = daily_funnel.agg(F.sum("events").cast("bigint").alias("_total"))
+    return per.crossJoin(F.broadcast(total)).select(
+        "event_type", "events", ratio(F.col("events") * 100, F.col("_total"), 2).alias("share_pct"))
