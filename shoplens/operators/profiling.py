@@ -7,7 +7,7 @@ partial aggregates, so it scales with the file and never collects rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import EVENT_TIME_PATTERN, NUMBER_PATTERN, ratio
@@ -91,18 +91,66 @@ def profile_quality(raw: DataFrame) -> DataFrame:
         F.count_if(p == 0).alias("zero_price"))
 
 
+def exact_median(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values).
+
+    No task ever holds a whole group. Approximate quantiles at
+    ``0.5 -/+ 2/accuracy`` bracket the middle ranks; exact counts below and
+    inside the bracket confirm it (a group whose bracket misses falls back
+    to its whole range); then only the distinct values inside the bracket,
+    with their counts, are ranked by a running sum. For a group of n rows
+    the ranked set is about ``4 n / accuracy`` rows before taking distinct
+    values, so the work per task shrinks with ``accuracy``.
+    """
+    eps = 2.0 / accuracy
+    v = F.col(value)
+    stats = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
+        .alias("_q"))
+    stats = stats.select(group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
+                         F.floor((F.col("_n") - 1) / 2).cast("bigint").alias("_k1"),
+                         F.floor(F.col("_n") / 2).cast("bigint").alias("_k2"))
+    tagged = df.join(F.broadcast(stats), group)
+    counts = tagged.groupBy(group).agg(
+        F.count_if(v < F.col("_lo")).alias("_below"),
+        F.count_if((v >= F.col("_lo")) & (v <= F.col("_hi"))).alias("_inside"))
+    ok = (F.col("_below") <= F.col("_k1")) & (F.col("_below") + F.col("_inside") > F.col("_k2"))
+    bounds = stats.join(counts, group).select(
+        group, "_k1", "_k2",
+        F.when(ok, F.col("_lo")).alias("_lo"), F.when(ok, F.col("_hi")).alias("_hi"),
+        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"))
+    # Bounds hold one row per group, so they are broadcast to the value scan.
+    inside = df.join(F.broadcast(bounds), group).filter(
+        (F.col("_lo").isNull() | (v >= F.col("_lo"))) & (F.col("_hi").isNull() | (v <= F.col("_hi"))))
+    distinct = inside.groupBy(group, value, "_k1", "_k2", "_below").agg(
+        F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = distinct.withColumn("_end", F.col("_below") + F.sum("_c").over(w)) \
+        .withColumn("_start", F.col("_end") - F.col("_c"))
+    hit = lambda k: (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_end"))
+    return ranked.groupBy(group).agg(
+        ((F.max(F.when(hit("_k1"), v)) + F.max(F.when(hit("_k2"), v))) / 2).alias("median"))
+
+
 def profile_prices(raw: DataFrame) -> DataFrame:
     """Per raw event type: min, mean, median, max of finite prices, purchase revenue.
 
-    ``median`` is Spark's exact percentile (mean of the two middle values for
-    an even count); it sorts values per group inside the aggregate.
+    The median is exact (mean of the two middle values for an even count)
+    and computed by ``exact_median``, so even a type holding most rows is
+    never ranked in one task.
     """
-    r = as_written(raw).withColumn("_p", finite_number(F.col("price"))).filter("_p IS NOT NULL")
-    return r.groupBy("event_type").agg(
+    r = as_written(raw).withColumn("_p", finite_number(F.col("price"))) \
+        .filter("_p IS NOT NULL").select("event_type", "_p")
+    stats = r.groupBy("event_type").agg(
         F.min("_p").alias("min_price"), F.avg("_p").alias("avg_price"),
-        F.median("_p").cast("double").alias("median_price"), F.max("_p").alias("max_price"),
+        F.max("_p").alias("max_price"),
         F.coalesce(F.sum(F.when(F.col("event_type") == "purchase", F.col("_p"))), F.lit(0.0))
         .alias("revenue"))
+    med = exact_median(r, "event_type", "_p")
+    return stats.join(med, "event_type").select(
+        "event_type", "min_price", "avg_price", F.col("median").cast("double").alias("median_price"),
+        "max_price", "revenue")
 
 
 def profile_category_depth(raw: DataFrame) -> DataFrame:

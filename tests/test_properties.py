@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -83,6 +84,29 @@ def test_ordinal_equals_global_row_number(spark, keys, block):
     assert per == want_per
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]),
+                          st.one_of(st.integers(0, 5), st.integers(-1000, 1000))),
+                min_size=1, max_size=80), st.sampled_from([4, 50, 10000]))
+def test_exact_median_matches_sorting(spark, rows, accuracy):
+    from statistics import median
+    from shoplens.operators.profiling import exact_median
+    df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v", accuracy).collect()}
+    want = {g: median([float(v) for h, v in rows if h == g]) for g in {g for g, _ in rows}}
+    assert got == pytest.approx(want)
+
+
+def test_exact_median_on_a_dominant_group(spark):
+    from shoplens.operators.profiling import exact_median
+    df = spark.range(200_000).select(
+        F.when(F.col("id") % 10 == 0, "rare").otherwise("hot").alias("g"),
+        (F.col("id") % 997).cast("double").alias("v"))
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_sample_chunks_are_contiguous_slices(spark):
     msgs = envelopes(spark, [event(product_id=str(i)) for i in range(50)], partition=1) \
         .unionByName(envelopes(spark, [event(product_id=str(i)) for i in range(30)], partition=0,
