@@ -791,7 +791,7 @@ s AS (SELECT CAST(floor(rows * 0.1 * i) AS BIGINT) AS lo,
 SELECT DISTINCT o.* FROM o JOIN s ON o.ordinal >= s.lo AND o.ordinal < s.lo + s.size"""
 
 # Every name with cross-check SQL, mapped to it.
-ORACLE_SQL: dict[str, str] = {
+REPORT_SQL: dict[str, str] = {
     "score_events": SCORE_EVENTS_SQL,
     "dedup_batch": DEDUP_BATCH_SQL,
     "load_dropped_csv": LOADED_CSV_FACTS_SQL,

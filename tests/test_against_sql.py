@@ -3,13 +3,13 @@
 import pytest
 
 from shoplens import run
-from shoplens.duckdb_sql import ORACLE_SQL
+from shoplens.duckdb_sql import REPORT_SQL
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
 # Reports whose function in ``shoplens.run`` has another name.
 FUNCTION = {"dedup_batch": "dedup_batch_report"}
-NAMES = sorted(ORACLE_SQL)
+NAMES = sorted(REPORT_SQL)
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -18,6 +18,6 @@ def test_report_matches_sql(spark, request, scale, name):
     folder = request.getfixturevalue(scale)
     fn = getattr(run, FUNCTION.get(name, name))
     got = rows_of_spark(fn(spark, folder))
-    want = rows_of_duck(duck(folder), ORACLE_SQL[name])
+    want = rows_of_duck(duck(folder), REPORT_SQL[name])
     problems = diff(got, want)
     assert not problems, f"{name} differs:\n" + "\n".join(problems)
