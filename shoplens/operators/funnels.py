@@ -8,61 +8,75 @@ time order, the latest possible start of a partial chain is a running max:
     start1(t) = max(t' <= t : step 1)
     startk(t) = max(start_{k-1}(t') : t' <= t, step k, t' - start_{k-1}(t') <= window)
 
-and the key reaches level k when some startk is not NULL. Each startk is a
-running ``max`` over a RANGE frame (peers with the same time included), so
-the whole operator is built-in window functions: no arrays, no self-join,
-no UDF.
+and the key reaches level k when some startk is not NULL. Only built-in
+aggregates and window functions are used: no arrays, no self-join, no UDF.
 
-Scale: a single session may hold a large share of all events. Rather than
-sort one session in one task, events are cut into time buckets of one
-window length, and each event is also copied into the previous bucket. A
-chain starting in bucket b ends before the end of bucket b + 1, so it is
-found wholly inside partition (key, b); every chain found there is real.
-The level of a key is the max over its buckets. Work per task is bounded by
-two window lengths of one key, and each event is shuffled twice.
+Scale: a single session (a bot) may hold a large share of all events, so a
+running max over a whole session would put that session in one task. A
+running max is a prefix max, and prefix maxima compose: each one is
+computed per (key, time block) with a RANGE window, and combined with the
+max of all earlier blocks of the key, taken from a small table with one row
+per (key, block). Rows with equal times share a block, so peers stay
+together. Work per task is bounded by one block (default one hour) of one
+key; each step costs one aggregate and one join on (key, block).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.schemas import EVENT_TYPES
 
 
+def _prefix_max(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` with ``name`` = max of ``value`` over rows of the key with time <= this row's."""
+    df = df.withColumn("_val", value)
+    blocks = df.groupBy("_key", "_blk").agg(F.max("_val").alias("_bmax"))
+    earlier = Window.partitionBy("_key").orderBy("_blk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_key", "_blk", F.max("_bmax").over(earlier).alias("_before"))
+    inside = Window.partitionBy("_key", "_blk").orderBy("_t") \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.join(blocks, ["_key", "_blk"]) \
+        .withColumn(name, F.greatest(F.col("_before"), F.max("_val").over(inside))) \
+        .drop("_val", "_before")
+
+
 def funnel_levels(ev: DataFrame, key: str = "user_session", steps: list[str] | None = None,
                   window_seconds: int = 86400, time_col: str = "event_time",
-                  type_col: str = "event_type") -> DataFrame:
-    """Per key, the highest funnel level reached (0 .. number of steps)."""
+                  type_col: str = "event_type", block_seconds: int = 3600) -> DataFrame:
+    """Per key, the highest funnel level reached (0 .. number of steps); NULL keys are skipped."""
     steps = steps or EVENT_TYPES
     t = F.unix_seconds(F.col(time_col)) if dict(ev.dtypes)[time_col].startswith("timestamp") \
         else F.col(time_col).cast("bigint")
-    base = ev.filter(F.col(type_col).isin(*steps)).select(
+    df = ev.filter(F.col(type_col).isin(*steps) & F.col(key).isNotNull()).select(
         F.col(key).alias("_key"), t.alias("_t"), F.col(type_col).alias("_type"))
-    bucket = F.floor(F.col("_t") / F.lit(window_seconds)).cast("bigint")
-    copies = base.withColumn("_b", F.explode(F.array(bucket, bucket - F.lit(1))))
-    w = Window.partitionBy("_key", "_b").orderBy("_t") \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    df = copies.withColumn("_s1", F.max(F.when(F.col("_type") == steps[0], F.col("_t"))).over(w))
+    # Every step reads its input twice (block maxima and rows); the narrow
+    # base is persisted so the input, often a merge-on-read, is computed once.
+    df = df.withColumn("_blk", F.floor(F.col("_t") / F.lit(block_seconds)).cast("bigint")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    df = _prefix_max(df, F.when(F.col("_type") == steps[0], F.col("_t")), "_s1")
     for k in range(1, len(steps)):
-        prev, cur = f"_s{k}", f"_s{k + 1}"
-        ok = (F.col("_type") == steps[k]) & F.col(prev).isNotNull() \
-            & (F.col("_t") - F.col(prev) <= F.lit(window_seconds))
-        df = df.withColumn(cur, F.max(F.when(ok, F.col(prev))).over(w))
+        prev = F.col(f"_s{k}")
+        ok = (F.col("_type") == steps[k]) & prev.isNotNull() \
+            & (F.col("_t") - prev <= F.lit(window_seconds))
+        df = _prefix_max(df, F.when(ok, prev), f"_s{k + 1}")
     level = F.greatest(*[F.when(F.col(f"_s{k}").isNotNull(), F.lit(k)).otherwise(F.lit(0))
                          for k in range(1, len(steps) + 1)], F.lit(0))
     return df.groupBy("_key").agg(F.max(level).alias("level")).withColumnRenamed("_key", key)
 
 
 def ordered_funnel(ev: DataFrame, key: str = "user_session", steps: list[str] | None = None,
-                   window_seconds: int = 86400) -> DataFrame:
+                   window_seconds: int = 86400, block_seconds: int = 3600) -> DataFrame:
     """Counts of keys reaching the first, second and third step in order.
 
     Sessions are the non-empty ``user_session`` values of current facts.
     """
     if key == "user_session":
         ev = ev.filter(F.col("user_session") != "")
-    levels = funnel_levels(ev, key, steps, window_seconds)
+    levels = funnel_levels(ev, key, steps, window_seconds, block_seconds=block_seconds)
     return levels.agg(
         F.count_if(F.col("level") >= 1).alias("reached_view"),
         F.count_if(F.col("level") >= 2).alias("then_cart"),

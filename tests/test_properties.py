@@ -39,17 +39,18 @@ events_strategy = st.lists(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(events_strategy)
-def test_funnel_levels_match_brute_force(spark, evs):
+@given(events_strategy, st.sampled_from([7, 3600, 50000, 3 * DAY]))
+def test_funnel_levels_match_brute_force(spark, evs, block):
     rows = [(k, T0 + dt.timedelta(seconds=t), e) for k, t, e in evs]
     df = spark.createDataFrame(rows, "user_session string, event_time timestamp, event_type string")
-    got = {r["user_session"]: r["level"] for r in funnel_levels(df).collect()}
+    got = {r["user_session"]: r["level"] for r in funnel_levels(df, block_seconds=block).collect()}
     for key in {k for k, _, _ in evs}:
         mine = [(t, e) for k, t, e in evs if k == key]
         assert got.get(key, 0) == brute_level(mine), (key, mine)
 
 
-def test_funnel_window_edges(spark):
+@pytest.mark.parametrize("block", [1, 5, 3600])
+def test_funnel_window_edges(spark, block):
     cases = {
         "edge": [(0, "view"), (DAY, "cart"), (DAY, "purchase")],        # exactly 24 h: counts
         "late": [(0, "view"), (DAY, "cart"), (DAY + 1, "purchase")],
@@ -60,7 +61,7 @@ def test_funnel_window_edges(spark):
     }
     rows = [(k, T0 + dt.timedelta(seconds=t), e) for k, evs in cases.items() for t, e in evs]
     df = spark.createDataFrame(rows, "user_session string, event_time timestamp, event_type string")
-    got = {r["user_session"]: r["level"] for r in funnel_levels(df).collect()}
+    got = {r["user_session"]: r["level"] for r in funnel_levels(df, block_seconds=block).collect()}
     assert got == {k: brute_level(v) for k, v in cases.items()}
     assert got["edge"] == 3 and got["late"] == 2 and got["wrong_order"] == 1
 
