@@ -63,6 +63,20 @@ def test_load_replay_and_restart(spark):
     assert store.ledger().count() == 3 and _facts(store) == first
 
 
+def test_batch_profile_signs_like_batch_signature(spark, sf01):
+    from shoplens.operators.cleaning import score_events
+    from shoplens.operators.ledger import batch_signature
+    from shoplens.plans.ingest import profile_batch
+    from shoplens.schemas import ENVELOPE_SCHEMA
+    from shoplens.sources.files import read_table
+    scored = score_events(read_table(spark, sf01, "event_log", ENVELOPE_SCHEMA))
+    signature, total, rejected = profile_batch(scored)
+    assert signature == batch_signature(scored).first()["signature"]
+    assert total == scored.count()
+    assert rejected == scored.filter("reject_reason IS NOT NULL").count()
+    assert profile_batch(scored.limit(0)) is None
+
+
 def test_crash_before_ledger_then_restart(spark):
     inbox = _log_files(spark)
     clean = Store.create(spark, "t-clean")
