@@ -177,3 +177,18 @@ def approx_uniques(ev: DataFrame, by: list[str] | None = None, lg_config_k: int
 def hll_state(ev: DataFrame, value: str, by: list[str], lg_config_k: int = 16) -> DataFrame:
     """Per-group HLL sketches of ``value``, to be merged with ``hll_union_agg``."""
     return ev.groupBy(*by).agg(F.hll_sketch_agg(value, lg_config_k).alias("sketch"))
+
+
+def approx_users_in_range(day_sketches: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Approximate distinct users over a date range by unioning per-day sketches.
+
+    ``day_sketches`` is ``hll_state(ev, "user_id", ["event_date"])``; the
+    union of sketches has the same error bound as one sketch of the range.
+    """
+    df = day_sketches
+    if lo is not None:
+        df = df.filter(F.col("event_date") >= F.lit(lo).cast("date"))
+    if hi is not None:
+        df = df.filter(F.col("event_date") <= F.lit(hi).cast("date"))
+    return df.agg(F.hll_union_agg("sketch").alias("_u")).select(
+        F.coalesce(F.hll_sketch_estimate("_u"), F.lit(0)).cast("bigint").alias("approx_users"))
