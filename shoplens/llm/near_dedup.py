@@ -184,3 +184,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
 def pairs_left(pairs: DataFrame) -> bool:
     return not pairs.isEmpty()
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input with one document of each group of near duplicates; columns as they were."""
+    dropped = near_duplicates(docs, width, percent, id_col, text_col).where("not kept").select(id_col).distinct()
+    return docs.join(materialize(dropped, "dropped"), id_col, "left_anti").select(*docs.columns)

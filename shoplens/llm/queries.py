@@ -2,13 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.llm.common import documents, token_file
 from shoplens.llm.exact_dedup import exact_duplicates
+from shoplens.llm.language_id import identify, learn_language
+from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.piece_encoding import encode_pieces, encoding_digests
+from shoplens.llm.prefix_forest import nearest
+from shoplens.llm.quality import learn_quality, score_quality
 from shoplens.llm.token_sequences import sequence_digests
+from shoplens.llm.toxicity import learn_toxicity, score_toxicity
+from shoplens.llm.warc import archive_and_read
+
+
+def fold(folds: int) -> Column:
+    """A fixed fold per document, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Texts with a label, without those of the held-out fold."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label).where(F.col(label).isNotNull() & (fold(5) != 0))
+    return documents(spark, folder).select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = documents(spark, folder)
+    found = identify(docs, learn_language(docs.where(fold(3) != 1)))
+    return found.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labels."""
+    found = score_toxicity(documents(spark, folder), learn_toxicity(labelled(spark, folder, "toxic")))
+    return found.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from four fifths of the labels."""
+    found = score_quality(documents(spark, folder), learn_quality(labelled(spark, folder, "quality")))
+    return found.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +66,20 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in the packed token files, with a checksum of its ids."""
     return sequence_digests(documents(spark, folder), token_file("byte_bpe_50k.json"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a mix with at most two passes over any source takes, and in which order."""
+    return mix_sources(documents(spark, folder)).select("doc_id", "source", "mix_pass", "mix_position")
+
+
+def neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("id") % 20 == 0)
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives of all pages hold about each page."""
+    found = archive_and_read(spark.read.parquet(f"{folder}/pages.parquet"))
+    return found.select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
