@@ -3,10 +3,10 @@
 Every permutation of a document's shingle hashes gives two signature values, its
 smallest and its largest hash, so half as many permutations make a signature.
 Bands of the signature put similar documents into common buckets. In each bucket
-documents are compared with a few members first; what is then still apart is
-compared in full, so no link within a bucket is lost and a group of copies costs
-about as many comparisons as it has documents. Links are confirmed on the whole
-sets of shingles.
+documents are compared with a few members first, which joins most of a group of
+copies. The few that are then still apart are compared with all whose buckets
+they reach, in blocks, so no link within a bucket is lost and no task makes all
+pairs of a group. Links are confirmed on the whole sets of shingles.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -23,8 +24,10 @@ from shoplens.llm.common import join_groups, materialize
 
 #: Two permutations, thus four values, make a band. Documents of similarity 0.8 share none of 26 bands once in a million times.
 BANDS = 26
-#: Members that all others of a bucket are compared with, round by round; in the last round everything still apart is compared.
-PIVOTS = (2, 12, 0)
+#: Members that all others of a bucket are compared with, round by round.
+PIVOTS = (2, 12)
+#: Documents of a block in the last comparison.
+BLOCK = 1000
 REMEMBERED = 500_000
 #: Odd multipliers and offsets of the permutations, from a fixed seed.
 FACTORS, OFFSETS = np.random.default_rng(20).integers(0, 2**63, (2, 2 * BANDS), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -129,20 +132,59 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def candidate_pairs(members: DataFrame, pivots: int) -> DataFrame:
-    """Pairs of members of a bucket in different groups: with ``pivots`` members, or all of them if 0.
+def pivot_pairs(members: DataFrame, pivots: int) -> DataFrame:
+    """Pairs of the members of a bucket with ``pivots`` of them that belong to other groups.
 
-    Pivots are the same hash order in every bucket, so large groups meet the same few in each band.
+    Pivots are the first in the same hash order in every bucket, so a large group meets the same few in each band.
     """
-    if pivots:
-        chosen = members.groupBy("bucket").agg(*[F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(k))).alias(f"p{k}") for k in range(pivots)])
-        others = chosen.select("bucket", F.explode(F.array_distinct(F.array(*[f"p{k}" for k in range(pivots)]))).alias("p"))
-        others = others.select("bucket", F.col("p.id").alias("other"), F.col("p.root").alias("other_root"))
-        found = members.join(others, "bucket").where("root != other_root")
-    else:
-        others = members.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
-        found = members.join(others, "bucket").where("root < other_root")
-    return found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    chosen = members.groupBy("bucket").agg(*[F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(k))).alias(f"p{k}") for k in range(pivots)])
+    others = chosen.select("bucket", F.explode(F.array_distinct(F.array(*[f"p{k}" for k in range(pivots)]))).alias("p"))
+    found = members.join(others, "bucket").where(F.col("root") != F.col("p.root"))
+    return found.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
+
+
+def links_between(asked: pd.DataFrame, held: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links of the asked documents with those held, by an index from shingles to holders."""
+    sets = [np.frombuffer(h, np.uint64) for h in held["hashes"]]
+    sizes, ids = np.array(list(map(len, sets))), held["id"].to_numpy()
+    flat = np.concatenate(sets)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    out = []
+    for name, hashes in zip(asked["id"], asked["hashes"]):
+        own = np.frombuffer(hashes, np.uint64)
+        first, last = np.searchsorted(flat, own, "left"), np.searchsorted(flat, own, "right")
+        n = last - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        common = np.bincount(owner[at], minlength=len(sets))
+        near = ids[(100 * common >= percent * (sizes + len(own) - common)) & (ids != name)]
+        out.append(pd.DataFrame({"a": name, "b": near}))
+    return pd.concat(out)
+
+
+def remaining_links(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between documents that share buckets, directly or over others, but belong to different groups.
+
+    Each such family has a largest group; everything outside it is compared with the whole family.
+    """
+    heads = apart.groupBy("bucket").agg(F.min("id").alias("b"))
+    families = components(apart.join(heads, "bucket").select(F.col("id").alias("a"), "b"))
+    members = apart.select("id", "root").distinct().join(families.withColumnRenamed("root", "family"), "id", "left")
+    members = materialize(members.withColumn("family", F.coalesce("family", "id")), "families")
+    groups = members.groupBy("family", "root").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    groups = groups.select("family", "main", F.ceil(F.col("all") / BLOCK).alias("blocks"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("parts"))
+    placed = members.join(groups, "family").join(sets, "id")
+
+    def spread(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), n_own)).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_other) - 1)))
+        return rows.select(*[F.col(c).alias(c) for c in ("family", "block", "part", "id", "hashes")]).groupBy("family", "block", "part")
+
+    def compare(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        return links_between(asked, held, percent) if len(held) and len(asked) else pd.DataFrame({"a": [], "b": []})
+
+    held = spread(placed.where("parts > 0"), "block", "blocks", "part", "parts")
+    return held.cogroup(spread(placed.where("root != main"), "part", "parts", "block", "blocks")).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,12 +210,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     links = materialize(join_groups(known.select("id", "set"), same.where("size > 1").select("set", "first", "size"), "set", "size")
                         .where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")), "copies")
     groups = components(links) if pairs_left(links) else None
-    for pivots in PIVOTS:
+    for pivots in (*PIVOTS, None):
         placed = members.withColumn("root", F.col("id")) if groups is None else (
             members.join(groups, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root")))
         split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
-        pairs = materialize(candidate_pairs(materialize(placed.join(split, "bucket"), "apart"), pivots), "pairs")
-        new = materialize(similar(pairs, sets, percent), "links")
+        apart = materialize(placed.join(split, "bucket"), "apart")
+        new = similar(materialize(pivot_pairs(apart, pivots), "pairs"), sets, percent) if pivots else remaining_links(apart, sets, percent)
+        new = materialize(new, "links")
         if pairs_left(new):
             links = links.unionByName(new)
             groups = components(links)
