@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer ids: an optional minus sign and digits; the value must fit 64 bits.
-ID_PATTERN = r"^-?[0-9]+$"
+ID_PATTERN = r"^-?[0-9]+\z"
 # Prices: a plain decimal number, optionally with an exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spellings of non-finite numbers that parse but are rejected as prices.
-NON_FINITE_PATTERN = r"^[+-]?(NaN|Infinity)$"
+NON_FINITE_PATTERN = r"^[+-]?(NaN|Infinity)\z"
 # Event times: yyyy-MM-dd HH:mm:ss, after an optional trailing " UTC" is cut.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 MONEY = "decimal(38,2)"
@@ -67,8 +67,16 @@ def ratio(a: Column, b: Column, places: int) -> Column:
 
 
 def ratio_decimal(a: Column, b: Column, places: int) -> Column:
-    """Decimal ``a / b`` rounded half-up to ``places``; NULL when ``b`` is 0."""
-    return F.when(b != 0, F.round(F.try_divide(a, b), places))
+    """Non-negative money ``a / b`` rounded half-up to ``places``, once and exactly; NULL when ``b`` is 0.
+
+    Both sides are taken in whole cents, so the quotient is found among integers.
+    """
+    scale = 10 ** places
+    cents = [(c.cast("decimal(30,2)") * F.lit(100)).cast("decimal(30,0)") for c in (a, b)]
+    top = (cents[0] * F.lit(2 * scale) + cents[1]).cast("decimal(38,0)")
+    bottom = (cents[1] * F.lit(2)).cast("decimal(38,0)")
+    whole = F.when(b != 0, F.try_divide(top - top % F.when(b != 0, bottom), bottom)).cast("decimal(38,0)")
+    return (whole / F.lit(scale)).cast(f"decimal(38,{places})")
 
 
 def money(c: Column) -> Column:

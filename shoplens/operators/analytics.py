@@ -206,8 +206,7 @@ def category_share(category_sales: DataFrame) -> DataFrame:
     total = per.agg(F.sum("cat_revenue").alias("_total"))
     return per.crossJoin(total).select(
         "primary_category", "cat_revenue",
-        F.when(F.col("_total") != 0,
-               F.round(F.col("cat_revenue") * 100 / F.col("_total"), 2)).cast("double")
+        ratio_decimal(F.col("cat_revenue") * 100, F.col("_total"), 2).cast("double")
         .alias("share_pct")).orderBy(F.col("cat_revenue").desc(), "primary_category")
 
 

@@ -41,7 +41,8 @@ def strict_time_ok(s):
 
 def finite_number(s):
     """The string as a finite DOUBLE, or NULL."""
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    value = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def profile_cardinality(raw: DataFrame) -> DataFrame:

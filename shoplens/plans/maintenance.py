@@ -53,7 +53,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     partitioned read would give them).
     """
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        # partition columns first: the writer then keeps this order instead of sorting again
+        df = df.sortWithinPartitions(*dict.fromkeys([*(partition_by or []), *sort_by]))
     w = df.write.mode(mode).option("compression", codec)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -260,8 +261,8 @@ def expire_rows(store: Store, table: str, time_col: str, days: int, now: str,
 
     Rows with ``time_col <= now - days`` are dropped. Months wholly before
     the cutoff are dropped as whole partitions (folders of an owned store);
-    only the month containing the cutoff is rewritten, through a dynamic
-    partition overwrite; later months are not touched. Returns the table
+    only the month containing the cutoff is rewritten, with the table's own
+    partition columns; later months are not touched. Returns the table
     (empty, of ``schema``, when it holds no rows).
     """
     spark = store.spark
@@ -281,11 +282,10 @@ def expire_rows(store: Store, table: str, time_col: str, days: int, now: str,
     staging = store.path("staging", f"{table}-{uuid.uuid4().hex[:12]}")
     keep.write.mode("overwrite").parquet(staging)
     boundary_rows = spark.read.parquet(staging).withColumn(month_col, F.lit(boundary))
-    if boundary_rows.isEmpty():
-        store.drop_partition(table, month_col, boundary)
-    else:
-        (boundary_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(month_col).parquet(path))
+    nested = [month_col, "batch_key"] if table == "quarantine" else [month_col]
+    store.drop_partition(table, month_col, boundary)
+    if not boundary_rows.isEmpty():
+        boundary_rows.write.mode("append").partitionBy(*nested).parquet(path)
     store.drop(os.path.relpath(staging, store.root))
     if not store.exists(table):
         return spark.createDataFrame([], df.schema)
@@ -307,5 +307,5 @@ def reset_tables(store: Store, dates: list[str] | None = None,
         if rebuild is not None:
             rebuild_rollups(rebuild, store, confirm=True, force=True)
         return
-    for name in ("facts", "quarantine", "ledger", "rollups", "rebuilt", "checkpoints"):
+    for name in ("facts", "quarantine", "ledger", "rollups", "rebuilt", "folded", "checkpoints"):
         store.drop(name)

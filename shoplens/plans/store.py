@@ -206,7 +206,7 @@ class Store:
 
     def write_facts(self, facts: DataFrame) -> None:
         """Write a batch's fact rows by day, replacing only its own partitions."""
-        (facts.sortWithinPartitions(*FACT_SORT)
+        (facts.sortWithinPartitions("event_date", "batch_key", *FACT_SORT)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "zstd")
          .partitionBy("event_date", "batch_key").parquet(self.facts_path))
@@ -214,7 +214,7 @@ class Store:
     def write_quarantine(self, rejected: DataFrame) -> None:
         """Write a batch's rejects by month of ``quarantined_at``, sorted by reason and time."""
         (rejected.withColumn("quarantined_month", F.date_format("quarantined_at", "yyyy-MM"))
-         .sortWithinPartitions("reject_reason", "quarantined_at")
+         .sortWithinPartitions("quarantined_month", "batch_key", "reject_reason", "quarantined_at")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("quarantined_month", "batch_key").parquet(self.quarantine_path))
 

@@ -1,6 +1,7 @@
 """Hard rules, soft flags, sentinels and in-batch dedup on hand-made rows."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from shoplens.operators.cleaning import (dedup_batch, fact_inputs, fact_rows, sc
                                          valid_events)
 from shoplens.operators.ledger import ledger_counts
 
-from helpers import envelopes, event
+from helpers import envelopes, event, facts
 
 
 def _reasons(spark, payloads):
@@ -16,47 +17,38 @@ def _reasons(spark, payloads):
     return [r["reject_reason"] for r in s.collect()]
 
 
-def test_fourteen_row_scenario(spark):
-    # Made-up rows for the test, one per rule scenario.
-    rows = [
-        event(),                                                   # clean view
-        event(event_time="soon"),                                  # text for a time
-        event(event_type="click"),
-        event(product_id=""),
-        event(user_id="abc"),
-        event(price="-3.00"),
-        event(price="ten"),
-        event(event_type="purchase", price=""),
-        event(user_session="", event_time="2026-03-10 10:01:00 UTC"),
-        event(price="0", event_time="2026-03-10 10:02:00 UTC"),
-        event(),                                                   # copy of the first row
-        event(event_type="cart", category_code="home.kitchen.pan",
-              event_time="2026-03-10 10:03:00 UTC"),
-        event(event_type="purchase", price="15.00", category_code="books", brand="",
-              event_time="2026-03-10 10:04:00 UTC"),
-        event(category_code="", event_time="2026-03-10 10:05:00 UTC"),
-    ]
-    env = envelopes(spark, rows)
-    scored = score_events(env)
-    got = [r["reject_reason"] for r in scored.orderBy("source_offset").collect()]
-    assert got == [None, "invalid_timestamp", "invalid_event_type", "missing_product_id",
-                   "invalid_user_id", "negative_price", "invalid_price",
-                   "missing_price_on_purchase", None, None, None, None, None, None]
-    c = ledger_counts(scored).first()
-    assert (c["total_rows"], c["valid_rows"], c["quarantined_rows"],
-            c["duplicates_removed"]) == (14, 6, 7, 1)
-    pos = ["source_partition", "source_offset"]
-    f = {r["source_offset"]: r for r in
-         fact_rows(dedup_batch(fact_inputs(valid_events(scored), pos)), pos).collect()}
-    assert f[8]["dq_flags"] == ["missing_user_session"] and f[8]["user_session"] == ""
-    assert f[9]["dq_flags"] == ["zero_price"]
-    assert f[11]["category_depth"] == 3 and f[11]["sub_category"] == "kitchen"
-    assert f[12]["dq_flags"] == ["missing_brand"] and f[12]["brand"] == "unknown"
-    assert f[12]["sub_category"] == "unknown" and str(f[12]["price"]) == "15.00"
-    assert f[13]["category_depth"] == 0 and f[13]["category_code"] == ""
-    assert f[13]["dq_flags"] == ["missing_category_code"]
-    flagged = sum(1 for r in f.values() if r["dq_flags"])
-    assert flagged == 4 and len(f) == 6
+# Payloads made up for the test, some corrupted on purpose, under the reason each must be rejected for.
+REJECTED = {
+    "malformed_json": [json.dumps(event()) + " tail", "{\"brand\": null}", "null"],
+    "invalid_timestamp": [event(event_time="2026-02-30 00:00:00"), event(event_time="2026-03-10T10:00:00"), event(event_time=None)],
+    "invalid_event_type": [event(event_type="refund"), event(event_type=" ")],
+    "missing_product_id": [event(product_id="   ", user_id="")],
+    "invalid_product_id": [event(product_id="12\n"), event(product_id="9223372036854775808")],
+    "missing_user_id": [event(user_id=None)],
+    "invalid_user_id": [event(user_id="4.0"), event(user_id="+4")],
+    "invalid_category_id": [event(category_id="0x1f")],
+    "invalid_price": [event(price="1,50"), event(price="1e999"), event(price="2.00\n")],
+    "negative_price": [event(price="-0.01"), event(price="-1e3", event_type="purchase")],
+    "missing_price_on_purchase": [event(price=None, event_type="Purchase")],
+}
+
+
+def test_each_hard_rule(spark):
+    cases = [(reason, payload) for reason, payloads in REJECTED.items() for payload in payloads]
+    assert _reasons(spark, [payload for _, payload in cases]) == [reason for reason, _ in cases]
+
+
+def test_accepted_rows_are_stored_with_defaults_and_flags(spark):
+    sparse = event(event_type="cart", category_id=None, category_code="", brand=" ", price="", user_session=None)
+    dear = event(event_type="purchase", price="99999999.999", category_code="garden.tools", user_session="s9")
+    scored = score_events(envelopes(spark, [sparse, dear, dear]))
+    counts = ledger_counts(scored).first()
+    assert (counts["total_rows"], counts["valid_rows"], counts["quarantined_rows"], counts["duplicates_removed"]) == (3, 2, 0, 1)
+    stored = {r["event_type"]: r for r in facts(spark, envelopes(spark, [sparse, dear, dear])).collect()}
+    cart, bought = stored["cart"], stored["purchase"]
+    assert (cart["category_id"], cart["category_code"], cart["brand"], str(cart["price"]), cart["user_session"]) == (0, "", "unknown", "0.00", "")
+    assert cart["dq_flags"] == ["missing_user_session", "missing_brand", "missing_category_code", "missing_price"]
+    assert (bought["category_depth"], bought["sub_category"], str(bought["price"]), bought["dq_flags"]) == (2, "tools", "99999999.99", [])
 
 
 def test_reasons_the_scenario_misses(spark):
@@ -126,3 +118,12 @@ def test_sessions_keep_case(spark):
     rows = [event(user_session="abc"), event(user_session="ABC")]
     kept = dedup_batch(valid_events(score_events(envelopes(spark, rows))))
     assert kept.select(F.countDistinct("user_session")).first()[0] == 2
+
+
+def test_money_is_rounded_once(spark):
+    from shoplens.functions.columns import ratio_decimal
+
+    # made-up sums just below and at half a cent per item
+    rows = spark.createDataFrame([("1000499996.00", 100_000_000), ("0.05", 10), ("1.00", 0), ("2.00", 3)], "a string, b long")
+    got = [r[0] for r in rows.select(ratio_decimal(F.col("a").cast("decimal(38,2)"), F.col("b"), 2).cast("string")).collect()]
+    assert got == ["10.00", "0.01", None, "0.67"]
