@@ -5,8 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from shoplens.operators.cleaning import (dedup_batch, fact_inputs, fact_rows, score_events,
-                                         valid_events)
+from shoplens.operators.cleaning import dedup_batch, score_events, valid_events
 from shoplens.operators.ledger import ledger_counts
 
 from helpers import envelopes, event, facts
