@@ -110,26 +110,28 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long")
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every id hangs under one other id, which itself hangs under none."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below")).where("above > 1 or above = 1 and below = 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
-    """id and the smallest id reachable over the links, for all ids that have a link.
+    """id and the smallest id reachable over the links, for all ids that can reach a smaller one.
 
     Alternates between hanging larger and smaller neighbours under each id's least
-    neighbour until nothing changes, which takes few rounds even for long chains.
+    neighbour until only stars are left, which takes few rounds even for long chains.
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = None
-    while True:
+    while not are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
         edges = materialize(
             small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).where("a != b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.countDistinct("a")).first()
-        if now == before and now[0] == now[2]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        before = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
 
 def pivot_pairs(members: DataFrame, pivots: int) -> DataFrame:
@@ -207,28 +209,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     sets = materialize(shingle_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), width), "shingles")
 
     # copies under one id or set are links from the start
-    links = materialize(join_groups(known.select("id", "set"), same.where("size > 1").select("set", "first", "size"), "set", "size")
-                        .where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")), "copies")
-    groups = components(links) if pairs_left(links) else None
+    copies = join_groups(known.select("id", "set"), same.where("size > 1").select("set", "first", "size"), "set", "size")
+    groups = components(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     for pivots in (*PIVOTS, None):
-        placed = members.withColumn("root", F.col("id")) if groups is None else (
-            members.join(groups, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root")))
+        placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
         split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
         apart = materialize(placed.join(split, "bucket"), "apart")
         new = similar(materialize(pivot_pairs(apart, pivots), "pairs"), sets, percent) if pivots else remaining_links(apart, sets, percent)
-        new = materialize(new, "links")
-        if pairs_left(new):
-            links = links.unionByName(new)
-            groups = components(links)
-    roots = signed.withColumn("root", F.col("id")) if groups is None else signed.join(groups, "id", "left")
+        groups = components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(new))
+    roots = signed.join(groups, "id", "left")
     root = F.coalesce("root", "id")
     return roots.select(F.col("id").alias(id_col), "n_shingles", root.alias("component_id"), F.coalesce(F.col("id") == root, F.lit(True)).alias("kept"))
 
 
-def pairs_left(pairs: DataFrame) -> bool:
-    return not pairs.isEmpty()
-
-
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input with one document of each group of near duplicates; columns as they were."""
     dropped = near_duplicates(docs, width, percent, id_col, text_col).where("not kept").select(id_col).distinct()
