@@ -35,12 +35,12 @@ FACT_SORT = ["event_type", "event_date", "category_id", "product_id", "user_id",
 
 
 def batch_key(query_name: str, signature: str) -> str:
-    """A stable short key of a batch: the same batch always gets the same key.
+    """A stable key of a batch: the same batch always gets the same key.
 
     The leading letter keeps partition discovery from reading an all-digit
     key as a number.
     """
-    return "b" + hashlib.sha1(f"{query_name}|{signature}".encode()).hexdigest()[:20]
+    return "b" + hashlib.sha1(f"{query_name}|{signature}".encode()).hexdigest()
 
 
 # Columns of the per-batch partials of each incrementally kept rollup.

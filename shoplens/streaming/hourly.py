@@ -42,6 +42,13 @@ def hourly_funnel_stream(envelopes: DataFrame, window: str = "1 hour",
     return hourly_funnel(valid_events(score_events(envelopes)), window, delay)
 
 
+def newest_windows(changes: DataFrame) -> DataFrame:
+    """Each window as the last batch that changed it left it."""
+    keys = ["window_start", "window_end", "event_type"]
+    last = F.max_by(F.struct("events", "revenue"), "batch_id").alias("last")
+    return changes.groupBy(*keys).agg(last).select(*keys, "last.events", "last.revenue")
+
+
 def start_hourly_funnel(envelopes: DataFrame, path: str | None, checkpoint: str,
                         trigger_seconds: int = 0, window: str = "1 hour",
                         delay: str = "10 minutes", sink: str = "parquet",
@@ -49,9 +56,11 @@ def start_hourly_funnel(envelopes: DataFrame, path: str | None, checkpoint: str,
     """Run the hourly window stream.
 
     With ``sink='parquet'`` (append mode) each window is written once, when
-    the watermark closes it. With ``sink='console'`` or ``'memory'`` (update
+    the watermark closes it. With ``sink='changes'`` every batch writes the
+    windows it changed to ``path``, and ``newest_windows`` gives each window as
+    it stands, open ones included. With ``sink='console'`` or ``'memory'`` (update
     mode) every trigger emits the windows it changed, the memory sink as the
-    table ``query_name``. In both modes rows arriving later than ``delay``
+    table ``query_name``. In all modes rows arriving later than ``delay``
     for a closed window are dropped and show up in the query progress as
     ``numRowsDroppedByWatermark``.
     """
@@ -59,6 +68,13 @@ def start_hourly_funnel(envelopes: DataFrame, path: str | None, checkpoint: str,
     if sink == "parquet":
         writer = (agg.writeStream.format("parquet").outputMode("append")
                   .option("path", path).option("checkpointLocation", checkpoint))
+    elif sink == "changes":
+        def write_changes(batch: DataFrame, batch_id: int) -> None:
+            (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+        writer = (agg.writeStream.outputMode("update").foreachBatch(write_changes)
+                  .option("checkpointLocation", checkpoint))
     else:
         writer = (agg.writeStream.format(sink).outputMode("update").queryName(query_name)
                   .option("checkpointLocation", checkpoint))

@@ -88,20 +88,17 @@ def _lower_median(col: str):
 
 
 def throughput_report(progress: DataFrame, ledger: DataFrame | None = None,
-                      warmup: int = 2) -> DataFrame:
+                      warmup: int = 0) -> DataFrame:
     """Busy rate and lag between progress snapshots, per query.
 
-    Over non-empty batches, skipping the first ``warmup`` batches when a
-    query has more than four: busy rate = sum of rows / sum of batch time,
+    Over non-empty batches without each query's first ``warmup``: busy rate = sum of rows / sum of batch time,
     with lower medians of per-batch rows, duration and rate. With a ledger,
     rows loaded per second of wall time between consecutive ledger rows are
     given as ``ledger_rows_per_second``.
     """
     p = progress.filter((F.col("event") == "progress") & (F.col("num_input_rows") > 0))
     w = Window.partitionBy("query_id").orderBy("batch_id")
-    p = p.withColumn("_i", F.row_number().over(w) - 1) \
-        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("query_id")))
-    p = p.filter((F.col("_n") <= 4) | (F.col("_i") >= warmup))
+    p = p.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") > warmup)
     p = p.withColumn("_rate", F.col("num_input_rows") * 1000.0 / F.col("batch_duration_ms"))
     report = p.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("batches"),

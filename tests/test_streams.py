@@ -12,7 +12,7 @@ from shoplens.plans import maintenance as M
 from shoplens.plans.ingest import clean_stream, current_facts
 from shoplens.plans.store import Store
 from shoplens.sources.files import read_event_log
-from shoplens.streaming.hourly import start_hourly_funnel
+from shoplens.streaming.hourly import newest_windows, start_hourly_funnel
 from shoplens.streaming.progress import ProgressRecorder, progress_table, throughput_report
 
 from helpers import envelopes, event
@@ -73,10 +73,25 @@ def test_watermark_drops_rows_of_closed_windows(spark):
     assert progress.filter("event = 'progress'").agg(F.sum("rows_dropped_by_watermark")) \
         .first()[0] >= 1
     report = throughput_report(progress).first()
-    # Five non-empty batches: the first two are warm-up and not counted.
+    assert (report["batches"], report["rows"]) == (5, 5)
+    report = throughput_report(progress, warmup=2).first()
     assert (report["batches"], report["rows"]) == (3, 3)
 
 
+def test_changed_windows_include_open_ones(spark):
+    t = dt.datetime(2026, 3, 10, 12, 0)
+    first = [event("2026-03-10 12:05:00 UTC", "purchase", price="1.00", product_id="1")]
+    more = [event("2026-03-10 12:50:00 UTC", "purchase", price="2.50", product_id="2"),
+            event("2026-03-10 14:30:00 UTC", "view", product_id="3")]
+    out = tempfile.mkdtemp(prefix="run-changes-")
+    start_hourly_funnel(read_event_log(spark, _inbox(spark, [(first, t), (more, t)]),
+                                       max_files_per_trigger=1),
+                        out + "/sink", out + "/ck", sink="changes")
+    rows = newest_windows(spark.read.parquet(out + "/sink")).collect()
+    assert sorted((r["window_start"].hour, r["event_type"], r["events"], float(r["revenue"]))
+                  for r in rows) == [(12, "purchase", 2, 3.5), (14, "view", 1, 0.0)]
+
+
 def test_hourly_updates_to_memory(spark):
     t = dt.datetime(2026, 3, 10, 12, 0)
     rows = [event("2026-03-10 12:05:00 UTC", "purchase", price="2.00", product_id="1"),
