@@ -28,7 +28,8 @@ BANDS = 26
 PIVOTS = (2, 12)
 #: Documents of a block in the last comparison.
 BLOCK = 1000
-REMEMBERED = 500_000
+#: Hashes of words a worker remembers before it starts anew; more cost memory and gain no time.
+REMEMBERED = 50_000
 #: Odd multipliers and offsets of the permutations, from a fixed seed.
 FACTORS, OFFSETS = np.random.default_rng(20).integers(0, 2**63, (2, 2 * BANDS), np.uint64) * np.uint64(2) + np.uint64(1)
 _words: dict[bytes, int] = {}

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Entries a worker remembers before it starts anew, and the longest word it remembers.
-REMEMBERED, LONGEST = 400_000, 40
+REMEMBERED, LONGEST = 100_000, 40
 NEVER = float("-inf")
 
 
