@@ -74,17 +74,20 @@ SHARED_COLUMNS = ["event_date", "event_time", "event_type", "product_id", "prima
                   "sub_category", "brand", "price", "user_id", "user_session"]
 
 
-def current_shared(spark, folder, columns: list[str] | None = None) -> DataFrame:
-    """Current facts for a report that reads them in several branches.
+def share(facts: DataFrame) -> DataFrame:
+    """Facts for a report that reads them in several branches; filter them first.
 
     Each branch would prune a different set of columns, so Spark could not
-    reuse one dedup shuffle and would repeat it per branch. Deduplicating
-    once over the needed columns and persisting the result (memory, then
-    local disk) makes every branch read the same partitions.
+    reuse one dedup shuffle and would repeat it per branch. Persisting the
+    needed columns (memory, then local disk) makes every branch read the same
+    partitions.
     """
     from pyspark import StorageLevel
-    cols = columns or SHARED_COLUMNS
-    return current(spark, folder).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return facts.select(*SHARED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def current_shared(spark, folder) -> DataFrame:
+    return share(current(spark, folder))
 
 
 def csv(spark, folder) -> DataFrame:
@@ -251,10 +254,15 @@ def distinct_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_journey(spark: SparkSession, folder: str, user_id: int | None = None, n: int = 100
                  ) -> DataFrame:
-    ev = current_shared(spark, folder)
+    """A user's first events; without a user id, those of the user with the most events.
+
+    The id is looked up first, so that it reaches the scan as a plain filter.
+    """
+    ev = current(spark, folder)
     if user_id is None:
-        user_id = K.most_common(ev, "user_id")
-    return K.user_journey(ev, user_id, n)
+        busiest = K.most_common(ev, "user_id").first()
+        user_id = busiest["user_id"] if busiest else None
+    return K.user_journey(ev, F.lit(user_id), n)
 
 
 def cart_abandonment_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +281,7 @@ def approx_distinct_totals(spark: SparkSession, folder: str) -> DataFrame:
 # ---- dashboard ---------------------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return B.kpi_cards(current_shared(spark, folder), **filters)
+    return B.kpi_cards(share(B.apply_filters(current(spark, folder), **filters)))
 
 
 def events_over_time(spark: SparkSession, folder: str) -> DataFrame:
