@@ -79,3 +79,9 @@ def test_no_python_udf_in_plan(spark, sf01, name):
     p = plan(getattr(run, name)(spark, sf01))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in p
+
+
+def test_report_filters_reach_the_scan(spark, sf01):
+    assert "EqualTo(user_id,300000001)" in plan(run.user_journey(spark, sf01, user_id=300000001))
+    cards = run.kpi_cards(spark, sf01, date_from="2026-03-10", date_to="2026-03-12")
+    assert "GreaterThanOrEqual(event_date,2026-03-10)" in plan(cards)
