@@ -40,7 +40,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         self.dtype = np.uint16 if self.library.get_vocab_size() <= 65536 else np.uint32
         self.words: dict[str, bytes] = {}
 
