@@ -271,10 +271,22 @@ def archive_records(pages: DataFrame, least_bytes: int = 1000, id_col: str = "pa
         F.when(~revisit, F.col("payload")).alias("payload"))
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All records without their payloads; length and SHA-1 of a response are those of the payload itself.
+
+    Revisits hold no payload, so theirs are what the header says.
+    """
+    found = spark.read.format("warc").schema(SCHEMA).load(path)
+    held = F.col("record_type") != "revisit"
+    return found.withColumns({
+        "payload_bytes": F.when(held, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")),
+        "payload_digest": F.when(held, F.sha1("payload")).otherwise(F.col("payload_digest"))}).drop("payload")
+
+
 def archive_and_read(pages: DataFrame) -> DataFrame:
-    """Write the pages' archives, then read all record headers back."""
+    """Write the pages' archives, then read all records back."""
     spark = pages.sparkSession
     register(spark)
     path = new_work_dir(spark, "archive")
     archive_records(pages).write.format("warc").mode("append").save(path)
-    return spark.read.format("warc").schema(SCHEMA.rpartition(",")[0]).load(path)
+    return read_archive(spark, path)
