@@ -18,14 +18,20 @@ from shoplens.llm.common import join_groups, materialize
 
 #: Blocks per source; a budget is met to within half a block.
 BLOCKS = 512
+#: Scripts written without spaces between words, and what counts as a token.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: The ranges in front hold neither these nor white space, and spare most characters the slow look-up of scripts.
+TOKEN = rf"[!-~\u00A1-\u0DFF[^\s\p{{Z}}{UNSPACED}]]++|[{UNSPACED}]"
 #: Each pass over the sources' totals settles four halvings of the interval.
 HALVINGS, PASSES = 4, 6
 
 
 def words(text: Column) -> Column:
-    """Tokens of a text, counted by its spaces; empty and null texts count as one."""
-    text = F.coalesce(text, F.lit(""))
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    """Tokens of a text: runs of characters that are no white space, and at least one.
+
+    In scripts written without spaces between words, each character is a token.
+    """
+    return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(TOKEN)), F.lit(1))
 
 
 def block_key(source: Column, key: Column) -> tuple[Column, Column]:
