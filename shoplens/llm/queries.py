@@ -14,6 +14,7 @@ from shoplens.llm.piece_encoding import encode_pieces, encoding_digests
 from shoplens.llm.prefix_forest import nearest
 from shoplens.llm.quality import learn_quality, score_quality
 from shoplens.llm.token_sequences import sequence_digests
+from shoplens.llm.secrets import KINDS, RANDOM, find_secrets, labelled_strings, learn_characters, span_list
 from shoplens.llm.toxicity import learn_toxicity, score_toxicity
 from shoplens.llm.warc import archive_and_read
 
@@ -83,3 +84,12 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     found = archive_and_read(spark.read.parquet(f"{folder}/pages.parquet"))
     return found.select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, found by pattern and by the randomness of their characters."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = find_secrets(docs, learn_characters(labelled_strings(docs)))
+    known = F.filter("secrets", lambda s: s.kind != KINDS.index(RANDOM))
+    counts = [F.size(F.filter("secrets", lambda s: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS) if name != RANDOM]
+    return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
