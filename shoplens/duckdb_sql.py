@@ -81,8 +81,8 @@ scored AS (
       WHEN product_id_s IS NULL THEN 'missing_product_id'
       WHEN product_id IS NULL OR product_id < 0 THEN 'invalid_product_id'
       WHEN user_id_s IS NULL THEN 'missing_user_id'
-      WHEN user_id IS NULL THEN 'invalid_user_id'
-      WHEN category_id_s IS NOT NULL AND category_id IS NULL THEN 'invalid_category_id'
+      WHEN user_id IS NULL OR user_id < 0 THEN 'invalid_user_id'
+      WHEN category_id_s IS NOT NULL AND (category_id IS NULL OR category_id < 0) THEN 'invalid_category_id'
       WHEN price_s IS NOT NULL AND price IS NULL THEN 'invalid_price'
       WHEN isnan(price) OR isinf(price) OR price >= 1e8 THEN 'invalid_price'
       WHEN price < 0 THEN 'negative_price'

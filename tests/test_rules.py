@@ -18,14 +18,16 @@ def _reasons(spark, payloads):
 
 # Payloads made up for the test, some corrupted on purpose, under the reason each must be rejected for.
 REJECTED = {
-    "malformed_json": [json.dumps(event()) + " tail", "{\"brand\": null}", "null"],
+    "malformed_json": [
+        json.dumps(event()) + " tail", json.dumps(event()) + " junk}", json.dumps(event()) + "] junk", json.dumps(event()) + ", {}",
+        json.dumps(event()) * 2, "[" + json.dumps(event()) + "]", "1, " + json.dumps(event()), "{\"brand\": null}", "null", ""],
     "invalid_timestamp": [event(event_time="2026-02-30 00:00:00"), event(event_time="2026-03-10T10:00:00"), event(event_time=None)],
     "invalid_event_type": [event(event_type="refund"), event(event_type=" ")],
     "missing_product_id": [event(product_id="   ", user_id="")],
     "invalid_product_id": [event(product_id="12\n"), event(product_id="9223372036854775808")],
     "missing_user_id": [event(user_id=None)],
-    "invalid_user_id": [event(user_id="4.0"), event(user_id="+4")],
-    "invalid_category_id": [event(category_id="0x1f")],
+    "invalid_user_id": [event(user_id="4.0"), event(user_id="+4"), event(user_id="-5")],
+    "invalid_category_id": [event(category_id="0x1f"), event(category_id="-1")],
     "invalid_price": [event(price="1,50"), event(price="1e999"), event(price="2.00\n")],
     "negative_price": [event(price="-0.01"), event(price="-1e3", event_type="purchase")],
     "missing_price_on_purchase": [event(price=None, event_type="Purchase")],
@@ -68,7 +70,7 @@ def test_reasons_the_scenario_misses(spark):
         event(price="$9.99"),
         event(event_time="bad", event_type="click"),                # breaks two rules
         event(event_type="  PURCHASE ", brand="  ACME "),          # padded, upper case
-        event(user_id="-5"),                                        # negative user: kept
+        "\n " + json.dumps(event(user_id="0")) + " \n",              # space around the object
         '[{"event_time": "2026-03-10 10:00:00"}]',                  # an array, not an object
     ]
     assert _reasons(spark, rows) == [
