@@ -163,6 +163,36 @@ kept AS (
 SELECT event_time, {_FEATURES}, source_partition, source_offset
 FROM kept"""
 
+_LOADED = INGESTED_FACTS_SQL.replace("SELECT event_time", ",\nfacts AS (SELECT event_time", 1) + ")"
+
+# Daily funnel over the loaded facts, however many batches brought them.
+MERGED_DAILY_FUNNEL_SQL = _LOADED + """
+SELECT event_date, event_type, primary_category, count(*) AS events,
+       CAST(COALESCE(sum(price) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(38,2)) AS revenue
+FROM facts GROUP BY ALL"""
+
+# Rows, counts and revenue per day of each of the seven rollups over the loaded facts.
+ROLLUPS_BY_DAY_SQL = _LOADED + """,
+measured AS (SELECT *, CASE WHEN event_type = 'purchase' THEN price ELSE 0 END AS revenue FROM facts),
+sessions AS (SELECT user_session, CAST(min(event_time) AS DATE) AS event_date, count(*) AS events, sum(revenue) AS revenue
+             FROM measured WHERE user_session <> '' GROUP BY user_session)
+SELECT 'daily_funnel' AS rollup, event_date, count(DISTINCT (event_type, primary_category)) AS row_count,
+       count(*)::BIGINT AS counted, sum(revenue)::DECIMAL(38,2) AS revenue FROM measured GROUP BY event_date
+UNION ALL SELECT 'hourly_activity', event_date, count(DISTINCT (hour_of_day, event_type)), count(*), sum(revenue)
+  FROM measured GROUP BY event_date
+UNION ALL SELECT 'category_sales', event_date, count(DISTINCT (primary_category, sub_category)), count(*), sum(revenue)
+  FROM measured WHERE event_type = 'purchase' GROUP BY event_date
+UNION ALL SELECT 'brand_sales', event_date, count(DISTINCT brand), count(*), sum(revenue)
+  FROM measured WHERE event_type = 'purchase' GROUP BY event_date
+UNION ALL SELECT 'daily_uniques', event_date, 1, count(DISTINCT user_id), NULL FROM measured GROUP BY event_date
+UNION ALL SELECT 'daily_buyers', event_date, 1, count(DISTINCT user_id), NULL
+  FROM measured WHERE event_type = 'purchase' GROUP BY event_date
+UNION ALL SELECT 'session_state', event_date, count(*), sum(events), sum(revenue) FROM sessions GROUP BY event_date"""
+
+# The fact table after a load that was stopped and restarted: that of any other load.
+RELOADED_FACTS_SQL = _LOADED + """
+SELECT event_time, event_type, product_id, user_id, user_session, price, source_partition, source_offset FROM facts"""
+
 LOADED_CSV_FACTS_SQL = "WITH " + SCORED_CSV_CTE + f""",
 kept AS (
   SELECT * FROM scored WHERE reject_reason IS NULL
@@ -304,9 +334,11 @@ f AS (
            AS outside,
          count(*) FILTER (WHERE user_id = 0 OR product_id = 0) AS zero_ids
   FROM stored_facts),
-q AS (SELECT count(*) AS quarantined FROM scored WHERE reject_reason IS NOT NULL),
+q AS (SELECT count(*) FILTER (WHERE reject_reason IS NOT NULL) AS quarantined,
+             count(DISTINCT (event_time, event_type, product_id, user_id, user_session))
+               FILTER (WHERE reject_reason IS NULL) AS loaded FROM scored),
 v AS (SELECT *, CASE WHEN rows > 0 THEN empty_sessions / rows ELSE 0.0 END AS null_ratio,
-             CASE WHEN rows + quarantined > 0 THEN quarantined / (rows + quarantined) ELSE 0.0 END
+             CASE WHEN loaded + quarantined > 0 THEN quarantined / (loaded + quarantined) ELSE 0.0 END
                AS q_ratio FROM f, q)
 SELECT 'events_not_empty' AS check_name, rows::DOUBLE AS observed,
        CASE WHEN rows = 0 THEN 'fail' ELSE 'ok' END AS status FROM v
@@ -795,6 +827,9 @@ REPORT_SQL: dict[str, str] = {
     "score_events": SCORE_EVENTS_SQL,
     "dedup_batch": DEDUP_BATCH_SQL,
     "load_dropped_csv": LOADED_CSV_FACTS_SQL,
+    "load_with_rollups": ROLLUPS_BY_DAY_SQL,
+    "incremental_rollups": MERGED_DAILY_FUNNEL_SQL,
+    "reload_after_crash": RELOADED_FACTS_SQL,
     "dry_run_ingest": DRY_RUN_COUNTS_SQL,
     "batch_summary_debug": BATCH_SUMMARY_SQL,
     "batch_signature": BATCH_SIGNATURE_SQL,

@@ -8,6 +8,9 @@ rows to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +38,12 @@ def _status(bad: Column, level: str) -> Column:
 
 def check_quality_rules(ev: DataFrame, quarantine: DataFrame, lo: str = "2026-03-01",
                         hi: str = "2026-03-31", max_null: float = 0.01,
-                        max_quarantine: float = 0.01) -> DataFrame:
-    """Seven rule checks on stored facts and the quarantine."""
+                        max_quarantine: float = 0.01, loaded: DataFrame | None = None) -> DataFrame:
+    """Seven rule checks on stored facts and the quarantine.
+
+    The share of rejected rows is taken of one load: ``loaded`` are the facts it
+    kept (default: all of ``ev``), ``quarantine`` what it rejected.
+    """
     c = F.col
     f = ev.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -47,9 +54,10 @@ def check_quality_rules(ev: DataFrame, quarantine: DataFrame, lo: str = "2026-03
         .alias("outside"),
         F.count_if((c("user_id") == 0) | (c("product_id") == 0)).alias("zero_ids"))
     q = quarantine.agg(F.count(F.lit(1)).alias("quarantined"))
-    row = f.crossJoin(q)
+    kept = (ev if loaded is None else loaded).agg(F.count(F.lit(1)).alias("loaded"))
+    row = f.crossJoin(q).crossJoin(kept)
     null_ratio = F.when(c("rows") > 0, c("empty_sessions") / c("rows")).otherwise(F.lit(0.0))
-    denom = c("rows") + c("quarantined")
+    denom = c("loaded") + c("quarantined")
     q_ratio = F.when(denom > 0, c("quarantined") / denom).otherwise(F.lit(0.0))
     checks = [
         _check("events_not_empty", "quality", c("rows"), _status(c("rows") == 0, "fail"), "> 0"),
@@ -117,35 +125,26 @@ def reconcile_totals(ev: DataFrame) -> DataFrame:
         F.count_if(c("user_session") != "").cast("double").alias("session_state_events"))
 
 
-def rollup_totals(daily_funnel: DataFrame, hourly_activity: DataFrame, category_sales: DataFrame,
-                  brand_sales: DataFrame, bitmaps: DataFrame, session_keys: DataFrame,
-                  buyer_bitmaps: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The same nine totals read from stored rollups."""
+def rollup_totals(state: Callable[[str], DataFrame]) -> DataFrame:
+    """The same nine totals read from the rollups' state, given by name."""
     from shoplens.operators.rollups import bitmap_count_of
 
-    def one(df, expr, name):
-        return df.agg(F.coalesce(expr, F.lit(0)).cast("double").alias(name))
-
-    def users(bm, name):
-        per = bitmap_count_of(bm.withColumn("_all", F.lit(1)), ["_all"])
-        return one(per, F.sum("n"), name)
-
-    parts = [
-        one(daily_funnel, F.sum("events"), "events_total"),
-        one(hourly_activity, F.sum("events"), "hourly_events_total"),
-        one(daily_funnel, F.sum(F.when(F.col("event_type") == "purchase", F.col("revenue"))),
-            "revenue_daily_funnel"),
-        one(category_sales, F.sum("revenue"), "revenue_by_category"),
-        one(brand_sales, F.sum("revenue"), "revenue_by_brand"),
-        users(bitmaps, "unique_users"),
-        one(session_keys.select("user_session").distinct(), F.count(F.lit(1)), "unique_sessions"),
-        users(buyer_bitmaps, "buyers"),
-        one(sessions, F.sum("events"), "session_state_events"),
-    ]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.crossJoin(p)
-    return row
+    def users(name: str) -> DataFrame:
+        return bitmap_count_of(state(name).withColumn("all", F.lit(1)), ["all"])
+
+    totals = {
+        "events_total": (state("daily_funnel"), F.sum("events")),
+        "hourly_events_total": (state("hourly_activity"), F.sum("events")),
+        "revenue_daily_funnel": (state("daily_funnel"), F.sum("revenue")),
+        "revenue_by_category": (state("category_sales"), F.sum("revenue")),
+        "revenue_by_brand": (state("brand_sales"), F.sum("revenue")),
+        "unique_users": (users("daily_uniques"), F.sum("n")),
+        "unique_sessions": (state("session_state"), F.count_distinct("user_session")),
+        "buyers": (users("daily_buyers"), F.sum("n")),
+        "session_state_events": (state("session_state"), F.sum("events")),
+    }
+    rows = [df.agg(F.coalesce(value, F.lit(0)).cast("double").alias(name)) for name, (df, value) in totals.items()]
+    return reduce(DataFrame.crossJoin, rows)
 
 
 def reconcile_rollups(rollup_side: DataFrame, fact_side: DataFrame, abs_tol_revenue: float = 100,

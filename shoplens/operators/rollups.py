@@ -124,9 +124,9 @@ def session_state(ev: DataFrame, by: list[str] | None = None) -> DataFrame:
         _revenue())
 
 
-def merge_session_state(partials: DataFrame) -> DataFrame:
+def merge_session_state(partials: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Fold session-state partials: user and last event by max, first by min, rest by sum."""
-    return partials.groupBy("user_session").agg(
+    return partials.groupBy(*(by or ["user_session"])).agg(
         F.max("user_id").alias("user_id"),
         F.min("first_event").alias("first_event"),
         F.max("last_event").alias("last_event"),

@@ -6,8 +6,9 @@ One micro-batch is loaded by ``load_batch``:
 2. sign the batch by its position ranges; skip it if the ledger has the
    signature already (a replay);
 3. deduplicate valid rows by event identity inside the batch;
-4. write facts by ``event_date``, rejects to quarantine and per-batch
-   rollup partials, all keyed by the batch key so a retry overwrites them;
+4. write facts by ``event_date``, rejects to quarantine and what the batch
+   changes in each of the seven rollups, all keyed by the batch key so a
+   retry overwrites them;
 5. append the ledger row last.
 
 A crash anywhere before step 5 leaves only rows that readers ignore (no
@@ -21,8 +22,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,20 +40,15 @@ from shoplens.operators.cleaning import (
     valid_events,
 )
 from shoplens.operators.ledger import file_signature
-from shoplens.operators.rollups import daily_funnel
+from shoplens.operators.rollup_state import ROLLUPS, changes, signed
 from shoplens.plans.store import Store, batch_key
 from shoplens.schemas import FACT_SCHEMA, IDENTITY_KEYS, RAW_FIELDS
 from shoplens.session import use_utc
-from shoplens.sources.files import align_to_schema, csv_lines, stream_event_csv, spread
+from shoplens.sources.files import align_to_schema, spread
+from shoplens.sources.inbox import BLOCK_BYTES, file_blocks, file_listing, read_records, stream_event_csv
 
 log = logging.getLogger("shoplens.ingest")
 
-# Rollups maintained incrementally by every load: name -> builder over fact rows.
-INCREMENTAL_ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_funnel": daily_funnel,
-}
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
@@ -93,12 +91,20 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
         facts = align_to_schema(facts, FACT_SCHEMA)
     facts = facts.withColumn("batch_key", F.lit(key)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_facts(facts)
+        # one row per day of the batch
+        days = {r["event_date"]: r["count"] for r in facts.groupBy("event_date").count().collect()}
+        valid_rows = sum(days.values())
+        counted = rollup_changes(facts, store, list(days), position).persist(StorageLevel.MEMORY_AND_DISK)
         rejects = quarantined_events(scored, stamp).withColumn("batch_key", F.lit(key))
-        store.write_quarantine(rejects)
-        for name, build in INCREMENTAL_ROLLUPS.items():
-            store.write_partial(name, build(facts).withColumn("batch_key", F.lit(key)))
-        valid_rows = facts.count()
+        try:
+            run_together(facts.sparkSession, [
+                lambda: store.write_quarantine(rejects),
+                *[partial(store.write_partial, name, state.build(counted).withColumn("batch_key", F.lit(key)))
+                  for name, state in ROLLUPS.items()]])
+        finally:
+            counted.unpersist()
+        # last, as the changes are found among the facts stored before
+        store.write_facts(facts)
     finally:
         facts.unpersist()
     if before_ledger is not None:
@@ -115,6 +121,21 @@ def load_scored(scored: DataFrame, store: Store, batch_id: int, query_name: str,
     return row
 
 
+def rollup_changes(facts: DataFrame, store: Store, days: list[dt.date], position: list[str]) -> DataFrame:
+    """What a batch changes in the rollups, given what is stored for its days."""
+    if not store.has_facts():
+        return signed(facts)
+    return changes(facts, store.facts(position).where(F.col("event_date").isin(days)), position)
+
+
+def run_together(spark: SparkSession, jobs: list[Callable[[], object]]) -> None:
+    """Run independent small jobs side by side; the first error is raised once all have ended."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()
+
+
 def keep_payload_of_rejects(scored: DataFrame) -> DataFrame:
     """Drop the payload text of valid rows (only the quarantine stores it).
 
@@ -316,24 +337,27 @@ def load_csv_rows(rows: DataFrame, store: Store, batch_id: int = 0,
 
 def load_dropped_csv(spark: SparkSession, inbox: str, store: Store, archive: str | None = None,
                      query_name: str = "csv_load", trigger_seconds: int = 0,
-                     max_files_per_trigger: int | None = None):
+                     max_files_per_trigger: int | None = None, block_bytes: int = BLOCK_BYTES):
     """Stream dropped CSV files from ``inbox`` into the store.
 
-    Each batch is signed by its sorted ``name:size:mtime`` file list, so a
-    replayed batch of the same files is skipped.
+    Files are read in blocks, so one large file loads in many tasks. Each batch is
+    signed by its sorted ``name:size:mtime`` file list, so a replayed batch of the
+    same files is skipped. Records with the wrong number of fields are rejected
+    with their file and line.
     """
-    stream = stream_event_csv(spark, inbox, archive, max_files_per_trigger)
-
     def handler(files: DataFrame, batch_id: int) -> None:
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if files.isEmpty():
-                return
-            sig = file_signature(files.withColumn(
-                "file_name", F.element_at(F.split("path", "/"), -1))).first()["signature"]
-            load_csv_rows(csv_lines(files), store, batch_id, query_name, sig)
-        finally:
-            files.unpersist()
+        # the list is one row per file
+        signed_by = file_signature(files.select(
+            F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("file_size"),
+            F.col("modificationTime").alias("file_modification_time"))).first()
+        if signed_by is None or not signed_by["signature"]:
+            return
+        blocks = file_blocks(files, block_bytes)
+        names = files.select(*file_listing())
+        records = read_records(blocks).join(names.select("file_id", "file_name"), "file_id")
+        load_csv_rows(records, store, batch_id, query_name, signed_by["signature"])
+
+    stream = stream_event_csv(spark, inbox, archive, max_files_per_trigger)
     return drain_and_resume(stream, handler, store.checkpoint(query_name), trigger_seconds)
 
 

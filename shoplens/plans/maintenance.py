@@ -10,34 +10,23 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators import rollups as R
+from shoplens.operators.rollup_state import ROLLUPS, rollup, signed
 from shoplens.operators.versions import latest_events
-from shoplens.plans.store import FACT_SORT, Store, _exists, read_back
+from shoplens.plans.store import FACT_SORT, Store, _exists, batch_key, read_back
 
 
 class Refused(RuntimeError):
     """A maintenance job declined to run (no confirmation, or a load is running)."""
 
 
-# The seven rollups a rebuild replaces, each a function of current facts.
-ROLLUPS = {
-    "daily_funnel": R.daily_funnel,
-    "hourly_activity": R.hourly_activity,
-    "category_sales": R.category_sales,
-    "brand_sales": R.brand_sales,
-    "daily_uniques": R.user_bitmaps,
-    "daily_buyers": lambda ev: R.user_bitmaps(ev.filter(F.col("event_type") == "purchase")),
-    "session_state": R.session_state,
-}
-# Extra per-day state stored next to daily_uniques (sessions are strings).
-SESSION_KEYS = "daily_session_keys"
-
-
 def streaming_active(spark: SparkSession) -> bool:
     """True while any structured stream of this session is running."""
     return any(q.isActive for q in spark.streams.active)
@@ -69,81 +58,74 @@ class VerificationFailed(RuntimeError):
     """Rebuilt rollups or loaded tables do not reconcile; names the failed checks."""
 
 
-def rebuild_rollups(current: DataFrame, store: Store, confirm: bool = False,
-                    force: bool = False, version: str | None = None,
-                    compact_first: bool = False, verify: bool = True,
-                    conservation: tuple[DataFrame, DataFrame, DataFrame] | None = None
-                    ) -> DataFrame:
-    """Recompute all seven rollups from current facts into a new version.
-
-    Refuses without ``confirm``, or while a stream is loading unless
-    ``force``. With ``compact_first`` the current facts are first written
-    as a compacted table in the store and the rollups read that table (one
-    dedup instead of seven); otherwise the frame is persisted for the seven
-    builds. Every rollup is written under ``rebuilt/<version>/<name>`` and
-    the version pointer is switched only after all seven are written, so
-    readers never see a half-rebuilt set. With ``verify`` the new rollups
-    are reconciled with the facts at zero tolerance, and, when
-    ``conservation = (source_total, ledger, quarantine)`` is given, the
-    conservation checks run too; a failure raises ``VerificationFailed``.
-    Returns ``rollup, row_count``.
+def new_version() -> str:
+    """Names of later versions sort after those of earlier ones."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def write_version(store: Store, state: Callable[[str], DataFrame]) -> str:
+    """Write the state of all seven rollups as a version that no reader sees yet.
+
+    The batches committed before are written down with it; readers add only later ones.
     """
-    from shoplens.operators import quality as Q
+    version = new_version()
+    store.committed().coalesce(1).write.parquet(store.path("versions", version, "covered"))
+    for name in ROLLUPS:
+        write_table(state(name), store.path("versions", version, name))
+    return version
+
 
-    spark = current.sparkSession
+def rebuild_rollups(current: DataFrame, store: Store, confirm: bool = False, force: bool = False,
+                    compact_first: bool = False, source_total: DataFrame | None = None) -> DataFrame:
+    """Recompute all seven rollups from current facts, verify them, then let readers see them.
+
+    Refuses without ``confirm``, or while a stream is loading unless ``force``. With
+    ``compact_first`` the facts are first written as a compacted table, which the
+    rollups then read. The new rollups must agree exactly with the facts and, if
+    the store has a ledger, facts and quarantine with the ledger (and the
+    ledger with ``source_total``, if given). Otherwise ``VerificationFailed`` names
+    the failed checks, and readers keep the rollups that they had.
+    Returns ``rollup, row_count``.
+    """
     if not confirm:
         raise Refused("rebuild_rollups needs confirm=True; nothing was written")
-    if streaming_active(spark) and not force:
+    if streaming_active(current.sparkSession) and not force:
         raise Refused("a load is running; pass force=True to rebuild anyway")
-    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    base = store.path("rebuilt", version)
     if compact_first:
-        compacted = store.path("compacted", version)
-        current = write_table(current.repartition("event_date"), compacted, ["event_date"])
-    else:
-        current = current.persist()
+        current = write_table(current.repartition("event_date"), store.path("compacted", new_version()), ["event_date"])
+    rows = signed(current).persist()
     try:
-        for name, build in ROLLUPS.items():
-            write_table(build(current), os.path.join(base, name))
-        write_table(R.session_keys(current), os.path.join(base, SESSION_KEYS))
-        pointer = store.path("rebuilt", "CURRENT")
-        spark.createDataFrame([(version,)], "version string").coalesce(1) \
-            .write.mode("overwrite").text(pointer)
-        if verify:
-            side = Q.rollup_totals(*[spark.read.parquet(os.path.join(base, n)) for n in (
-                "daily_funnel", "hourly_activity", "category_sales", "brand_sales",
-                "daily_uniques", SESSION_KEYS, "daily_buyers", "session_state")])
-            checks = Q.reconcile_rollups(side, Q.reconcile_totals(current), 0, 0, 0.0)
-            if conservation is not None:
-                source_total, ledger, quarantine = conservation
-                cons = Q.reconcile_conservation(source_total, ledger, current, quarantine)
-                checks = checks.select("check_name", "status").unionByName(
-                    cons.select("check_name", "status"))
-            failed = [r[0] for r in checks.filter(F.col("status") == "fail")
-                      .select("check_name").collect()]
-            if failed:
-                raise VerificationFailed("rebuilt rollups do not reconcile: " + ", ".join(failed))
+        version = write_version(store, lambda name: ROLLUPS[name].build(rows))
+        failed = failed_checks(store, version, rows, source_total)
     finally:
-        if not compact_first:
-            current.unpersist()
-    counts = []
-    for name in ROLLUPS:
-        df = spark.read.parquet(os.path.join(base, name))
-        if name in ("daily_uniques", "daily_buyers"):
-            df = df.select("event_date").distinct()
-        counts.append(df.agg(F.lit(name).alias("rollup"),
-                             F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def rebuilt_rollup(store: Store, name: str) -> DataFrame:
-    """Read one rollup of the current rebuilt version."""
-    spark = store.spark
-    version = spark.read.text(store.path("rebuilt", "CURRENT")).first()[0]
-    return spark.read.parquet(store.path("rebuilt", version, name))
+        rows.unpersist()
+    if failed:
+        raise VerificationFailed("rebuilt rollups do not reconcile: " + ", ".join(failed))
+    store.publish(version)
+    counts = [rollup(name, store.rollup_state).agg(F.lit(name).alias("rollup"), F.count("*").alias("row_count")) for name in ROLLUPS]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def failed_checks(store: Store, version: str, facts: DataFrame, source_total: DataFrame | None) -> list[str]:
+    """Names of the checks that a version of the rollups fails."""
+    from shoplens.operators import quality as Q
+    from shoplens.operators.ledger import ledger_totals
+
+    side = Q.rollup_totals(lambda name: store.version_state(name, version))
+    checks = Q.reconcile_rollups(side, Q.reconcile_totals(facts), 0, 0, 0.0).select("check_name", "status")
+    if store.exists("ledger"):
+        ledger = store.ledger()
+        source_total = ledger_totals(ledger).select(F.col("total_rows").alias("source_total")) if source_total is None else source_total
+        conserved = Q.reconcile_conservation(source_total, ledger, facts, store.quarantine())
+        checks = checks.unionByName(conserved.select("check_name", "status"))
+    return [r[0] for r in checks.where("status = 'fail'").collect()]
+
+
+def fold_partials(store: Store) -> str:
+    """Merge what readers see of all rollups into a new version, so they need no older partials."""
+    version = write_version(store, store.rollup_state)
+    store.publish(version)
+    return version
 
 
 def backfill_revenue(rollup: DataFrame, current: DataFrame) -> DataFrame:
@@ -165,24 +147,8 @@ def backfill_new_rollup(store: Store, name: str, current: DataFrame) -> DataFram
     The rollup is computed from current facts and written as a new table
     under ``backfilled/<name>``; returns it as read back.
     """
-    path = store.path("backfilled", name)
-    write_table(ROLLUPS[name](current), path)
-    return store.spark.read.parquet(path)
-
-
-def fold_partials(store: Store, name: str) -> DataFrame:
-    """Fold the committed per-batch partials of an additive rollup into one table.
-
-    Partials are merged by sum per key and written to a new versioned
-    location under ``folded/<name>/``; the partial folders are left as they
-    are (a reader of the folded table no longer needs them).
-    """
-    keys, sums = R.ADDITIVE_ROLLUPS[name]
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = store.path("folded", name, version)
-    merged = R.merge_rollup(store.rollup_partials(name), keys, sums)
-    write_table(merged.repartition(*keys[:1]), path)
-    return store.spark.read.parquet(path)
+    rows = signed(current)
+    return write_table(rollup(name, lambda part: ROLLUPS[part].build(rows)), store.path("backfilled", name))
 
 
 def compact_facts(stored: DataFrame, target: str, dates: list[str] | None = None,
@@ -292,20 +258,27 @@ def expire_rows(store: Store, table: str, time_col: str, days: int, now: str,
     return spark.read.parquet(path)
 
 
-def reset_tables(store: Store, dates: list[str] | None = None,
-                 rebuild: DataFrame | None = None) -> None:
+def reset_tables(store: Store, dates: list[str] | None = None) -> None:
     """Empty every managed table and the stream checkpoints, or clear some days.
 
-    With ``dates`` only those fact partitions are removed and the rollups
-    are rebuilt from the remaining facts (``rebuild`` is the fact frame to
-    rebuild from); without, facts, quarantine, ledger, every rollup and the
-    checkpoints are removed so the next load starts from the beginning.
+    With ``dates`` the facts of these days and their part of every rollup are gone
+    for all readers at once; sessions that reach into other days keep the rest.
+    Nothing is deleted or rewritten, and batches loaded later may fill the days
+    again. Without dates everything is removed, which only the run that made the
+    store may do; the next load starts from the beginning.
     """
     if dates:
-        for d in dates:
-            store.drop_partition("facts", "event_date", d)
-        if rebuild is not None:
-            rebuild_rollups(rebuild, store, confirm=True, force=True)
+        store.clear_days(dates)
         return
-    for name in ("facts", "quarantine", "ledger", "rollups", "rebuilt", "folded", "checkpoints"):
+    for name in ("facts", "quarantine", "ledger", "rollups", "versions", "published", "cleared", "checkpoints"):
         store.drop(name)
+
+
+def adopt_facts(store: Store, stored: DataFrame, name: str = "adopted") -> None:
+    """Take an existing fact table into a new store, as if it had been loaded as one batch."""
+    key = batch_key(name, name)
+    store.write_facts(stored.withColumn("batch_key", F.lit(key)))
+    counts = stored.agg(F.count("*").alias("n")).crossJoin(latest_events(stored).agg(F.count("*").alias("kept"))).first()
+    store.append_ledger({
+        "query_name": name, "batch_id": 0, "batch_key": key, "signature": name, "total_rows": counts["n"], "valid_rows": counts["kept"],
+        "quarantined_rows": 0, "duplicates_removed": counts["n"] - counts["kept"], "processed_at": dt.datetime.now(dt.timezone.utc)})

@@ -12,7 +12,9 @@ Layout under ``root``::
     quarantine/quarantined_month=M/batch_key=K/
     ledger/                                  one small file per batch
     rollups/<name>/batch_key=K/              per-batch rollup partials
-    rebuilt/<name>/                          rollups recomputed by a rebuild
+    versions/V/<name>/                       rollups folded or rebuilt, with the batches they cover
+    published/                               names of the versions that readers may see
+    cleared/                                 days taken out of batches
     history/checked_month=M/                 check results
     checkpoints/<query>/                     stream checkpoints
 """
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.rollup_state import ROLLUPS, signed
 from shoplens.schemas import CHECK_SCHEMA, FACT_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA
 
 # Sort order of fact files: type first, then date, category, product, user,
@@ -43,12 +46,6 @@ def batch_key(query_name: str, signature: str) -> str:
     return "b" + hashlib.sha1(f"{query_name}|{signature}".encode()).hexdigest()
 
 
-# Columns of the per-batch partials of each incrementally kept rollup.
-PARTIAL_SCHEMAS = {
-    "daily_funnel": "event_date date, event_type string, primary_category string, "
-                    "events bigint, revenue decimal(38,2), batch_key string",
-}
-
 _POSITION_TYPES = {"source_partition": T.IntegerType(), "source_offset": T.LongType(),
                    "file_name": T.StringType(), "line_number": T.LongType()}
 
@@ -171,8 +168,8 @@ class Store:
         """
         if not _exists(self.spark, self.facts_path):
             return self.spark.createDataFrame([], empty_fact_schema(position))
-        return self.spark.read.parquet(self.facts_path) \
-            .join(self.committed(), "batch_key", "left_semi")
+        facts = self.spark.read.parquet(self.facts_path).join(self.committed(), "batch_key", "left_semi")
+        return self.without_cleared_days(facts)
 
     def has_facts(self) -> bool:
         return _exists(self.spark, self.facts_path)
@@ -189,15 +186,58 @@ class Store:
                if c in q.columns]
         return q.dropDuplicates(["batch_key", *pos])
 
+    def without_cleared_days(self, rows: DataFrame) -> DataFrame:
+        """Rows of a table with ``event_date`` and ``batch_key``, but for days cleared after their load."""
+        if not self.exists("cleared"):
+            return rows
+        return rows.join(self.spark.read.parquet(self.path("cleared")), ["event_date", "batch_key"], "left_anti")
+
+    def clear_days(self, dates: list[str]) -> None:
+        """Take days out of every batch loaded so far; facts and rollups lose them at once.
+
+        Nothing is deleted. Batches loaded later may bring the days back.
+        """
+        days = [F.lit(d).cast("date") for d in dates]
+        holding = self.facts().where(F.col("event_date").isin(days)).select("event_date", "batch_key").distinct()
+        version = self.current_version()
+        if version:
+            holding = holding.unionByName(self.spark.range(1).select(F.explode(F.array(*days)).alias("event_date"), F.lit(version).alias("batch_key")))
+        holding.coalesce(1).write.mode("append").parquet(self.path("cleared"))
+
+    def empty_state(self, name: str) -> DataFrame:
+        facts = self.spark.createDataFrame([], empty_fact_schema())
+        return ROLLUPS[name].build(signed(facts))
+
     def rollup_partials(self, name: str) -> DataFrame:
-        """Committed per-batch partial rows of a rollup (empty before the first load)."""
+        """Partial rows of a rollup from committed batches (empty before the first load)."""
         if not _exists(self.spark, self.rollup_path(name)):
-            return self.spark.createDataFrame([], PARTIAL_SCHEMAS[name])
-        return self.spark.read.parquet(self.rollup_path(name)) \
-            .join(self.committed(), "batch_key", "left_semi")
-
-    def has_rollup(self, name: str) -> bool:
-        return _exists(self.spark, self.rollup_path(name))
+            return self.empty_state(name).withColumn("batch_key", F.lit(""))
+        partials = self.spark.read.parquet(self.rollup_path(name)).join(self.committed(), "batch_key", "left_semi")
+        return self.without_cleared_days(partials)
+
+    def current_version(self) -> str | None:
+        """The newest published version of the rollups; versions are named by time."""
+        if not self.exists("published"):
+            return None
+        return self.spark.read.parquet(self.path("published")).agg(F.max("version")).first()[0]
+
+    def publish(self, version: str) -> None:
+        """Let readers see a version. One small file is added, so they see the old or the new one."""
+        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(self.path("published"))
+
+    def version_state(self, name: str, version: str) -> DataFrame:
+        """The state of a rollup in one version, published or not."""
+        state = read_back(self.spark, self.path("versions", version, name), self.empty_state(name).schema)
+        return self.without_cleared_days(state.withColumn("batch_key", F.lit(version))).drop("batch_key")
+
+    def rollup_state(self, name: str) -> DataFrame:
+        """The merged state of a rollup: the published version, and batches loaded since."""
+        partials, version = self.rollup_partials(name), self.current_version()
+        if version is None:
+            return ROLLUPS[name].merge(partials.drop("batch_key"))
+        covered = read_back(self.spark, self.path("versions", version, "covered"), self.committed().schema)
+        newer = partials.join(covered, "batch_key", "left_anti").drop("batch_key")
+        return ROLLUPS[name].merge(self.version_state(name, version).unionByName(newer))
 
     def history(self) -> DataFrame:
         return self._read(self.history_path, CHECK_SCHEMA)
@@ -220,7 +260,7 @@ class Store:
 
     def write_partial(self, name: str, partial: DataFrame) -> None:
         """Write a batch's rollup partial rows, replacing its earlier attempt."""
-        (partial.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_key").parquet(self.rollup_path(name)))
 
     def append_ledger(self, row: dict) -> None:

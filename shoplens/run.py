@@ -34,16 +34,20 @@ from shoplens.operators.ledger import (
 )
 from shoplens.operators.monitoring import late_arrivals as late_of
 from shoplens.operators.monitoring import reject_reasons_by_day as reasons_of
+from shoplens.operators.rollup_state import rollups_by_day
 from shoplens.operators.versions import latest_events as latest_of
 from shoplens.plans import audit as A
 from shoplens.plans import maintenance as M
 from shoplens.plans.ingest import batch_summary, current_facts, dry_run_counts
 from shoplens.plans.ingest import ingest_event_log as ingest
-from shoplens.plans.ingest import load_csv_rows
+from shoplens.plans.inbox import inbox_records, read_inbox
+from shoplens.plans.ingest import drain_and_resume, load_csv_rows
 from shoplens.plans.store import Store, read_back
-from shoplens.schemas import CHECK_SCHEMA, ENVELOPE_SCHEMA
+from shoplens.schemas import CHECK_SCHEMA, CSV_ROW_SCHEMA, ENVELOPE_SCHEMA, RAW_FIELDS
+from shoplens.session import use_utc
 from shoplens.sources.envelope import to_envelope as envelope_of
 from shoplens.sources.files import read_event_log, read_table, spread
+from shoplens.sources.inbox import BLOCKS
 from shoplens.sources.sampling import sample_chunks as sample_of
 
 # Default month of the data and clocks used by time-dependent reports.
@@ -444,10 +448,27 @@ def ingest_event_log(spark: SparkSession, folder: str) -> DataFrame:
                                        "ingested_at")
 
 
+def load_with_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the whole log into a new store; return what its rollups hold per day."""
+    store = Store.create(spark, "rollups")
+    ingest(read_event_log(spark, folder, glob="event_log.parquet"), store)
+    return rollups_by_day(store.rollup_state)
+
+
+def read_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the blocks of raw CSV files (``inbox_blocks``); return every record of the finished ones."""
+    store = Store.create(spark, "inbox")
+    use_utc(spark)
+    read_inbox(spark.readStream.schema(BLOCKS).option("pathGlobFilter", "inbox_blocks.parquet").parquet(folder), store)
+    return inbox_records(store).select("file_id", "file_name", "line_number", *RAW_FIELDS, "problem")
+
+
 def load_dropped_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every finished file of the inbox listing (``csv_rows``) into a new store."""
+    """Stream the rows of all finished files (``csv_rows``) into a new store."""
     store = Store.create(spark, "csv-load")
-    load_csv_rows(csv(spark, folder), store)
+    use_utc(spark)
+    rows = spark.readStream.schema(CSV_ROW_SCHEMA).option("pathGlobFilter", "csv_rows.parquet").parquet(folder)
+    drain_and_resume(rows, lambda batch, batch_id: load_csv_rows(batch, store, batch_id), store.checkpoint("csv-load"))
     return current_facts(store, ["file_name", "line_number"]).select(
         "event_time", "event_date", "event_type", "product_id", "category_id", "category_code",
         "primary_category", "sub_category", "category_depth", "brand", "price", "user_id",
@@ -469,8 +490,8 @@ def supervised_file_load(spark: SparkSession, folder: str, file_name: str | None
 
 def check_quality_rules(spark: SparkSession, folder: str, lo: str = MONTH_START,
                         hi: str = MONTH_END) -> DataFrame:
-    q = quarantine_rows(scored(spark, folder))
-    return Q.check_quality_rules(stored(spark, folder), q, lo, hi) \
+    messages = scored(spark, folder)
+    return Q.check_quality_rules(stored(spark, folder), quarantine_rows(messages), lo, hi, loaded=dedup_batch(valid_events(messages))) \
         .select("check_name", "observed", "status")
 
 
@@ -552,7 +573,9 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ---- maintenance -------------------------------------------------------------------------
 
 def rebuild_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the stored facts into a new store and rebuild all rollups there."""
     store = Store.create(spark, "rebuild")
+    M.adopt_facts(store, stored(spark, folder))
     return M.rebuild_rollups(current(spark, folder), store, confirm=True)
 
 
@@ -603,13 +626,9 @@ def reset_tables(spark: SparkSession, folder: str, dates: list[str] | None = Non
     """Copy the facts into a new store, then reset it (all, or only ``dates``)."""
     store = Store.create(spark, "reset")
     st = stored(spark, folder)
-    facts_now = M.write_table(st, store.facts_path, ["event_date"])
+    M.adopt_facts(store, st)
     M.rebuild_rollups(latest_of(st), store, confirm=True)
-    remaining = facts_now.filter(~F.col("event_date").isin(*[F.lit(d).cast("date")
-                                                             for d in (dates or [])]))
-    M.reset_tables(store, dates, rebuild=latest_of(remaining) if dates else None)
+    M.reset_tables(store, dates)
     cols = ["event_time", "event_date", "event_type", "product_id", "user_id", "user_session",
             "price", "ingested_at"]
-    if not store.exists("facts"):
-        return spark.createDataFrame([], st.select(*cols).schema)
-    return spark.read.parquet(store.facts_path).select(*cols)
+    return store.facts().select(*cols)

@@ -101,45 +101,3 @@ def read_event_log(spark: SparkSession, path: str | None = None, *,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def stream_event_csv(spark: SparkSession, inbox: str, archive: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch an inbox for dropped ``*.csv`` files (unfinished ``.tmp`` uploads never match).
-
-    Each file is read whole, so every row keeps its exact line number
-    (``csv_lines`` splits it); CSV has no row index, and positions from a
-    split file would not be stable. With ``archive`` a finished file is
-    moved there after its batch commits (``cleanSource=archive``), so it is
-    never read twice. Each row carries the file's path, size and
-    modification time, which sign the batch.
-    """
-    use_utc(spark)
-    reader = spark.readStream.option("pathGlobFilter", "*.csv")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    return reader.text(inbox, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").alias("file_modification_time"),
-        "value")
-
-
-def csv_lines(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``path, value``) into numbered rows of nine strings.
-
-    Line 1 is the header and is not a row; a byte order mark on it is
-    harmless. Rows that do not parse keep NULL fields (PERMISSIVE) and are
-    rejected by the rules; a header repeated inside a file fails as an
-    invalid time.
-    """
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    lines = files.select(name.alias("file_name"),
-                         F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
-    lines = lines.filter((F.col("pos") > 0) & (F.length("line") > 0))
-    schema = ", ".join(f"{n} STRING" for n in RAW_SCHEMA.fieldNames())
-    parsed = F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"})
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"),
-                        *[parsed[n].alias(n) for n in RAW_SCHEMA.fieldNames()])

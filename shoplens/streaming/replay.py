@@ -1,10 +1,8 @@
-"""Streaming jobs run over the log replayed slice by slice.
+"""Streaming jobs over a stored log that is replayed slice by slice.
 
-The log table is one folder, which a file stream reads as one batch. To give
-the streaming jobs several batches (so watermarks move, partials add up and
-a crash can hit a middle batch) the log is written into an inbox in slices, each
-by many tasks, and the stream is drained after each. Everything after that is
-library code.
+A stored log is one folder, which a file stream reads as one batch. Replayed in
+slices, each written by many tasks, the jobs see it as it once arrived: watermarks
+move, later batches correct earlier ones, and a load can stop in the middle.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import rollups as R
+from shoplens.operators.rollup_state import rollup
 from shoplens.plans.ingest import current_facts, ingest_event_log
 from shoplens.plans.store import Store, read_back
 from shoplens.schemas import ENVELOPE_SCHEMA
@@ -27,26 +25,18 @@ from shoplens.streaming.progress import ProgressRecorder, progress_table
 from shoplens.streaming.progress import throughput_report as throughput_of
 
 
-def replay_log(spark: SparkSession, folder: str, inbox: str, drain: Callable[[DataFrame], object],
-               n_slices: int = 4, by_partition: bool = False) -> None:
-    """Write the log into ``inbox`` in slices and ``drain`` the stream of it after each.
+def replay_log(spark: SparkSession, folder: str, inbox: str, drain: Callable[[DataFrame], object], slices: int = 4) -> None:
+    """Write the log into ``inbox`` in slices of equal arrival time and ``drain`` its stream after each.
 
-    Slices are ``n_slices`` equal spans of arrival time (rows without one come
-    first) or, with ``by_partition``, the log partitions: a session's messages,
-    and so its resends, stay in one partition, so no event repeats across slices.
+    Messages without an arrival time come first.
     """
     log = read_table(spark, folder, "event_log", ENVELOPE_SCHEMA)
-    if by_partition:
-        part = F.col("source_partition")
-        parts = [r[0] for r in log.select(part).distinct().orderBy(part).collect()]
-    else:
-        micros = F.unix_micros("source_timestamp")
-        lo, hi = log.agg(F.min(micros), F.max(micros)).first()
-        width = ((hi or 0) - (lo or 0)) // n_slices + 1
-        part = F.coalesce(F.floor((micros - F.lit(lo or 0)) / F.lit(width)), F.lit(0))
-        parts = list(range(n_slices))
-    for i in parts or [None]:
-        log.filter(part.eqNullSafe(F.lit(i))).write.mode("append").parquet(inbox)
+    micros = F.unix_micros("source_timestamp")
+    first, last = log.agg(F.min(micros), F.max(micros)).first()
+    width = ((last or 0) - (first or 0)) // slices + 1
+    part = F.coalesce(F.floor((micros - F.lit(first or 0)) / F.lit(width)), F.lit(0))
+    for k in range(slices):
+        log.where(part == k).write.mode("append").parquet(inbox)
         drain(read_event_log(spark, inbox))
 
 
@@ -66,11 +56,10 @@ def hourly_window_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily funnel as kept current by every batch, from merged partial rows."""
     store = Store.create(spark, "incremental")
-    replay_log(spark, folder, store.path("inbox"), lambda stream: ingest_event_log(stream, store),
-               by_partition=True)
-    keys, sums = R.ADDITIVE_ROLLUPS["daily_funnel"]
-    return R.merge_rollup(store.rollup_partials("daily_funnel"), keys, sums)
+    replay_log(spark, folder, store.path("inbox"), lambda stream: ingest_event_log(stream, store))
+    return rollup("daily_funnel", store.rollup_state)
 
 
 class _Crash(RuntimeError):

@@ -1,14 +1,17 @@
 """Streaming loads: replay, restart, injected crashes and batch splits change nothing."""
 
 import os
+import random
 import tempfile
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from shoplens.operators.rollups import ADDITIVE_ROLLUPS, daily_funnel, merge_rollup
-from shoplens.plans.ingest import current_facts, ingest_event_log, load_csv_rows
+from shoplens.operators.rollup_state import ROLLUPS, rollup, signed
+from shoplens.plans.ingest import current_facts, ingest_event_log, load_batch, load_csv_rows, load_dropped_csv
+from shoplens.plans.maintenance import fold_partials
 from shoplens.plans.store import Store
 from shoplens.sources.files import read_event_log
 
@@ -104,27 +107,33 @@ def test_crash_before_ledger_then_restart(spark):
     assert part(crashed) == part(clean)
 
 
-def test_partials_merge_to_full_rollup_for_any_split(spark):
-    rows = [event(f"2026-03-0{d} 1{h}:00:00 UTC", t, product_id=str(d * 10 + h), user_id="1",
-                  price="2.50") for d in (1, 2) for h in range(4)
-            for t in ("view", "cart", "purchase")]
-    keys, sums = ADDITIVE_ROLLUPS["daily_funnel"]
-    merged = []
-    for split in ([24], [5, 19], [1, 1, 22], [12, 12]):
-        inbox = tempfile.mkdtemp(prefix="run-split-")
-        start = 0
-        for n in split:
-            envelopes(spark, rows[start:start + n], start_offset=start).coalesce(1) \
-                .write.mode("append").parquet(inbox)
-            start += n
-            time.sleep(0.02)
+def test_rollups_are_right_after_every_batch_of_any_split(spark):
+    """Events sent again with another price or brand, in random batches; some batches are tried twice."""
+    rng = random.Random(7)
+    rows = [event(f"2026-03-0{rng.randrange(1, 4)} 1{rng.randrange(4)}:00:00 UTC", rng.choice(["view", "cart", "purchase"]), product_id=str(rng.randrange(4)),
+                  user_id=str(rng.randrange(3)), user_session=rng.choice(["", "s1", "s2", "S2"]), price=f"{rng.randrange(9)}.50",
+                  brand=rng.choice(["acme", "", "zeta"]), category_code=rng.choice(["home.lamp", "garden", ""])) for _ in range(250)]
+    log = envelopes(spark, rows[:120], partition=0).unionByName(envelopes(spark, rows[120:], partition=1)).cache()
+    seen = []
+    for seed, batches in ((1, 1), (2, 3), (3, 4)):
         store = Store.create(spark, "t-split")
-        ingest_event_log(_stream(spark, inbox), store)
-        m = merge_rollup(store.rollup_partials("daily_funnel"), keys, sums)
-        merged.append(sorted(tuple(r) for r in m.select(*keys, *sums).collect()))
-        full = daily_funnel(current_facts(store))
-        assert merged[-1] == sorted(tuple(r) for r in full.select(*keys, *sums).collect())
-    assert all(m == merged[0] for m in merged)
+        part = F.pmod(F.xxhash64("source_partition", "source_offset", F.lit(seed)), F.lit(batches))
+        for k in range(batches):
+            def stop(batch_id, signature):
+                raise KeyboardInterrupt
+            if k == 1:  # stopped before its ledger row, then tried again
+                with pytest.raises(KeyboardInterrupt):
+                    load_batch(log.where(part == k), k, store, before_ledger=stop)
+            load_batch(log.where(part == k), k, store)
+            load_batch(log.where(part == k), k, store)      # replayed
+            if k == 1:
+                fold_partials(store)
+        fresh = signed(current_facts(store))
+        for name in ROLLUPS:
+            kept = sorted(map(str, rollup(name, store.rollup_state).collect()))
+            assert kept == sorted(map(str, rollup(name, lambda state: ROLLUPS[state].build(fresh)).collect())), (name, batches)
+            seen.append((name, kept))
+    assert all(seen[k] == seen[k % len(ROLLUPS)] for k in range(len(seen)))
 
 
 def test_csv_rows_skip_unfinished_and_resent_files(spark):
@@ -146,25 +155,23 @@ def test_csv_rows_skip_unfinished_and_resent_files(spark):
 
 
 def test_csv_inbox_stream(spark):
-    from shoplens.plans.ingest import load_dropped_csv
+    # Made-up dropped files: quoted line breaks, a short record, an unfinished upload.
     inbox = tempfile.mkdtemp(prefix="run-csv-")
     archive = tempfile.mkdtemp(prefix="run-archive-")
-    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id," \
-             "user_session\n"
-    lines = ["2026-03-05 10:00:00 UTC,view,1,7,home.lamp,acme,3.00,1,s1",
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
+    lines = [header, "2026-03-05 10:00:00 UTC,view,1,7,home.lamp,\"ac\nme, \"\"é\"\"\",3.00,1,s1",
              "2026-03-05 10:01:00 UTC,cart,1,7,home.lamp,acme,3.00,1,s1",
              "2026-03-05 10:01:00 UTC,cart,1,7,home.lamp,acme,3.00,1,s1",
-             "not a time,view,1,7,,,1.00,1,s1"]
-    with open(os.path.join(inbox, "day1.csv"), "w") as f:
-        f.write("﻿" + header + "\n".join(lines))
+             "not a time,view,1,7,,,1.00,1,s1", "2026-03-05 10:02:00 UTC,cart,1"]
+    with open(os.path.join(inbox, "day1.csv"), "w", newline="") as f:
+        f.write("\ufeff" + "\r\n".join(lines))
     with open(os.path.join(inbox, "day2.csv.tmp"), "w") as f:
-        f.write(header + lines[0])
+        f.write("\n".join(lines[:2]))
     store = Store.create(spark, "t-inbox")
-    load_dropped_csv(spark, inbox, store, archive=archive)
-    led = store.ledger().first()
-    assert (led["total_rows"], led["valid_rows"], led["quarantined_rows"],
-            led["duplicates_removed"]) == (4, 2, 1, 1)
-    got = sorted((r["line_number"], r["event_type"]) for r in current_facts(store).collect())
-    assert got == [(2, "view"), (3, "cart")]
-    q = store.quarantine().first()
-    assert q["line_number"] == 5 and q["reject_reason"] == "invalid_timestamp"
+    for _ in range(2):
+        load_dropped_csv(spark, inbox, store, archive=archive, block_bytes=50)
+    led = store.ledger().collect()
+    assert [(r["total_rows"], r["valid_rows"], r["quarantined_rows"], r["duplicates_removed"]) for r in led] == [(5, 2, 2, 1)]
+    got = sorted((r["line_number"], r["event_type"], r["brand"]) for r in current_facts(store).collect())
+    assert got == [(2, "view", "ac\nme, \"é\""), (4, "cart", "acme")]
+    assert sorted((r["line_number"], r["reject_reason"]) for r in store.quarantine().collect()) == [(6, "invalid_timestamp"), (7, "invalid_timestamp")]

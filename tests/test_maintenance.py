@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import quality as Q
 from shoplens.operators import rollups as R
+from shoplens.operators.rollup_state import ROLLUPS, RollupState, rollup, signed
 from shoplens.operators.versions import latest_events
 from shoplens.plans import audit as A
 from shoplens.plans import maintenance as M
+from shoplens.plans.ingest import load_batch
 from shoplens.plans.store import Store
 from shoplens.schemas import CHECK_SCHEMA
 
@@ -44,16 +46,11 @@ def test_rebuild_refuses_and_then_verifies(spark):
                   M.rebuild_rollups(latest_events(st), store, confirm=True, force=True).collect()}
     finally:
         q.stop()
-    assert set(counts) == set(M.ROLLUPS) and counts["session_state"] == 2
+    assert set(counts) == set(ROLLUPS) and counts["session_state"] == 2
     cur = latest_events(st)
-    rebuilt = M.rebuilt_rollup(store, "daily_funnel")
+    rebuilt = rollup("daily_funnel", store.rollup_state)
     assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, R.daily_funnel(cur).collect()))
-    side = Q.rollup_totals(
-        M.rebuilt_rollup(store, "daily_funnel"), M.rebuilt_rollup(store, "hourly_activity"),
-        M.rebuilt_rollup(store, "category_sales"), M.rebuilt_rollup(store, "brand_sales"),
-        M.rebuilt_rollup(store, "daily_uniques"), M.rebuilt_rollup(store, M.SESSION_KEYS),
-        M.rebuilt_rollup(store, "daily_buyers"), M.rebuilt_rollup(store, "session_state"))
-    recon = Q.reconcile_rollups(side, Q.reconcile_totals(cur), 0, 0, 0.0)
+    recon = Q.reconcile_rollups(Q.rollup_totals(store.rollup_state), Q.reconcile_totals(cur), 0, 0, 0.0)
     assert {r["status"] for r in recon.collect()} == {"ok"}
 
 
@@ -148,22 +145,49 @@ def test_latest_checks_prefers_later_run_and_keeps_nan(spark):
         latest["latest_observed"] and latest["last_checked"] == t
 
 
-def test_reset_one_day_and_everything(spark):
+def test_a_cleared_day_is_gone_for_every_reader(spark):
     st = _stored(spark)
     store = Store.create(spark, "t-reset")
-    M.write_table(st, store.facts_path, ["event_date"])
+    M.adopt_facts(store, st)
     M.rebuild_rollups(latest_events(st), store, confirm=True)
     rest = st.filter("event_date <> '2026-03-01'")
-    M.reset_tables(store, ["2026-03-01"], rebuild=latest_events(rest))
-    left = spark.read.parquet(store.facts_path)
-    assert left.count() == rest.count()
-    assert M.rebuilt_rollup(store, "session_state").count() == 1
+    M.reset_tables(store, ["2026-03-01"])
+    assert store.facts().count() == rest.count()
+    expected = signed(latest_events(rest))
+    for name in ROLLUPS:
+        found = rollup(name, store.rollup_state).collect()
+        assert sorted(map(str, found)) == sorted(map(str, rollup(name, lambda part: ROLLUPS[part].build(expected)).collect())), name
+    M.fold_partials(store)
+    assert rollup("session_state", store.rollup_state).count() == 1
+    # loading the day again brings it back
+    again = st.filter("event_date = '2026-03-01'")
+    scored = envelopes(spark, [event(r["event_time"].strftime("%Y-%m-%d %H:%M:%S"), r["event_type"], product_id=str(r["product_id"]), user_id="1",
+                                     user_session="s1", price="4.00") for r in latest_events(again).collect()], partition=5)
+    load_batch(scored, 1, store)
+    assert rollup("session_state", store.rollup_state).agg(F.sum("events")).first()[0] == 8
     M.reset_tables(store)
-    assert not store.exists("facts") and not store.exists("rebuilt")
+    assert not store.exists("facts") and store.rollup_state("daily_funnel").count() == 0
     with pytest.raises(PermissionError):
         Store(spark, store.root).drop("facts")
 
 
+def test_versions_that_fail_a_check_stay_unseen(spark, monkeypatch):
+    st = _stored(spark)
+    store = Store.create(spark, "t-unseen")
+    M.adopt_facts(store, st)
+    M.rebuild_rollups(latest_events(st), store, confirm=True)
+    before = store.current_version()
+    # rollups that count a stored event twice, on purpose
+    with pytest.raises(M.VerificationFailed, match="events_vs_ledger"):
+        M.rebuild_rollups(latest_events(st).unionByName(st), store, confirm=True)
+    broken = dict(ROLLUPS, brand_sales=ROLLUPS["category_sales"])
+    broken["brand_sales"] = RollupState(lambda rows: ROLLUPS["brand_sales"].build(rows).withColumn("revenue", F.col("revenue") * 2), lambda parts: parts)
+    monkeypatch.setattr(M, "ROLLUPS", broken)
+    with pytest.raises(M.VerificationFailed, match="agg_revenue_by_brand"):
+        M.rebuild_rollups(latest_events(st), store, confirm=True)
+    assert store.current_version() == before
+
+
 def test_backfill_and_relayout_keep_rows(spark):
     st = _stored(spark)
     cur = latest_events(st)

@@ -117,21 +117,9 @@ def test_rebuild_compact_first_and_backfills(spark):
               M.rebuild_rollups(cur, store, confirm=True, compact_first=True).collect()}
     assert counts["daily_buyers"] == 2 and counts["brand_sales"] == 2
     buyers = M.backfill_new_rollup(store, "daily_buyers", cur)
-    assert R.bitmap_count_of(buyers, ["event_date"]).agg(F.sum("n")).first()[0] == 4
-    folded = M.fold_partials(store, "daily_funnel")
+    assert buyers.agg(F.sum("buyers")).first()[0] == 4
+    M.fold_partials(store)
+    folded = store.rollup_state("daily_funnel")
     assert sorted(map(tuple, folded.select("event_date", "event_type", "events").collect())) == \
         sorted(map(tuple, R.daily_funnel(cur).select("event_date", "event_type", "events")
                    .collect()))
-
-
-def test_rebuild_verification_catches_a_bad_builder(spark, monkeypatch):
-    rows = [event(product_id=str(i), event_type="purchase") for i in range(3)]
-    inbox = _inbox(spark, [(rows, dt.datetime(2026, 3, 3))])
-    store = Store.create(spark, "t-verify")
-    clean_stream(read_event_log(spark, inbox), "load", store)
-    cur = current_facts(store)
-    broken = dict(M.ROLLUPS)
-    broken["brand_sales"] = lambda ev: R.brand_sales(ev).withColumn("revenue", F.col("revenue") * 2)
-    monkeypatch.setattr(M, "ROLLUPS", broken)
-    with pytest.raises(M.VerificationFailed, match="agg_revenue_by_brand"):
-        M.rebuild_rollups(cur, store, confirm=True)
