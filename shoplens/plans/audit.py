@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality as Q
 from shoplens.operators.ledger import ledger_totals
+from shoplens.plans.ingest import current_facts, ingest_event_log
 from shoplens.plans.store import Store
+from shoplens.schemas import CHECK_RESULT_SCHEMA
 
 log = logging.getLogger("shoplens.audit")
 
@@ -45,26 +48,30 @@ def record_checks(history_rows: DataFrame, path: str) -> tuple[DataFrame, Except
         return rows.drop("checked_month"), err
 
 
-def audit_checks(stored: DataFrame, current: DataFrame, quarantine: DataFrame, ledger: DataFrame,
-                 source_total: DataFrame, rollup_side: DataFrame, lo: str, hi: str,
-                 tolerances: dict | None = None) -> DataFrame:
-    """The 23 audit checks in the common result shape.
+def audit_checks(store: Store, source_total: DataFrame, lo: str, hi: str, strict_rollups: bool = True) -> DataFrame:
+    """The 23 audit checks over one state of a store, in the common result shape.
 
-    9 rollup reconciliations, 7 quality rules, 3 revenue and duplicate
-    checks and 4 conservation checks.
+    9 compare the rollups with the facts (exactly, or within the usual tolerances),
+    7 are quality rules, 3 concern revenue and repeated rows, and 4 the number of
+    messages: ``source_total`` (one row) against ledger, facts and quarantine.
+    All read the tables as they are at one position of the ledger, so a load that
+    runs meanwhile can't make them disagree.
     """
-    from shoplens.operators.rollups import daily_funnel
-
-    tol = tolerances or {}
-    recon = Q.reconcile_as_checks(Q.reconcile_rollups(rollup_side, Q.reconcile_totals(current),
-                                                      **tol))
-    rules = Q.check_quality_rules(stored, quarantine, lo, hi)
-    rev = Q.check_revenue_and_duplicates(stored, current, daily_funnel(current))
-    cons = Q.conservation_as_checks(Q.reconcile_conservation(source_total, ledger, current,
-                                                             quarantine))
-    cols = Q.CHECK_COLUMNS
-    return recon.select(*cols).unionByName(rules.select(*cols)).unionByName(rev.select(*cols)) \
-        .unionByName(cons.select(*cols))
+    seen = store.snapshot()
+    stored, quarantine = seen.facts(), seen.quarantine()
+    current = current_facts(seen).persist()
+    try:
+        tolerance = (0, 0, 0.0) if strict_rollups else ()
+        found = [
+            Q.reconcile_as_checks(Q.reconcile_rollups(Q.rollup_totals(seen.rollup_state), Q.reconcile_totals(current), *tolerance)),
+            Q.check_quality_rules(stored, quarantine, lo, hi, loaded=current),
+            Q.check_revenue_and_duplicates(stored, current, seen.rollup_state("daily_funnel")),
+            Q.conservation_as_checks(Q.reconcile_conservation(source_total, seen.ledger(), current, quarantine))]
+        rows = reduce(DataFrame.unionByName, [checks.select(*Q.CHECK_COLUMNS) for checks in found])
+        # 23 rows, taken while the facts are still held
+        return store.spark.createDataFrame(rows.collect(), CHECK_RESULT_SCHEMA)
+    finally:
+        current.unpersist()
 
 
 def quality_audit(checks: DataFrame, history_path: str, job: str = "quality_audit",
@@ -89,13 +96,22 @@ def quality_audit(checks: DataFrame, history_path: str, job: str = "quality_audi
     return gated
 
 
-def gate_checks(latest: DataFrame, strict: bool = False, enforce: bool = False) -> DataFrame:
-    """Gated status per (job, check, category) of the latest results."""
+def gate_checks(latest: DataFrame, path: str, strict: bool = False) -> tuple[DataFrame, Q.ChecksFailed | None]:
+    """Gated status per (job, check, category) of the latest results, recorded under ``path``.
+
+    Comes with the error that names every failed check, or None. The rows are on
+    record by then, so the job may raise it.
+    """
     gated = Q.gate(latest, strict, status_col="latest_status") \
         .select("job", "check_name", "category", "gated_status")
-    if enforce:
-        Q.enforce(gated)
-    return gated
+    gated.write.mode("append").parquet(path)
+    recorded = latest.sparkSession.read.schema(gated.schema).parquet(path)
+    try:
+        Q.enforce(recorded)
+    except Q.ChecksFailed as failed:
+        log.error("%s", failed)
+        return recorded, failed
+    return recorded, None
 
 
 def supervised_file_load(file_rows: DataFrame, store: Store, log_path: str,
@@ -107,7 +123,6 @@ def supervised_file_load(file_rows: DataFrame, store: Store, log_path: str,
     the snapshots again and compares the deltas with the file's row count.
     Returns ``check_name, status, observed, expected``.
     """
-    from shoplens.plans.ingest import ingest_event_log
     from shoplens.plans.store import _exists
     from shoplens.sources.envelope import to_envelope
     from shoplens.sources.files import read_event_log
@@ -125,6 +140,7 @@ def supervised_file_load(file_rows: DataFrame, store: Store, log_path: str,
     publish_rows(to_envelope(file_rows), log_path)
     ingest_event_log(read_event_log(spark, log_path), store, query_name)
     src_after, led_after = source_count(), ledger_snapshot()
+    check_rollups(store, job="file_load")
     d = {k: led_after[k] - led_before[k] for k in led_after}
     parts = d["valid_rows"] + d["quarantined_rows"] + d["duplicates_removed"]
     checks = [
@@ -138,6 +154,13 @@ def supervised_file_load(file_rows: DataFrame, store: Store, log_path: str,
                                        "expected string")
 
 
+def check_rollups(store: Store, job: str) -> None:
+    """Record whether the rollups agree exactly with the facts; raise if they don't."""
+    seen = store.snapshot()
+    checks = Q.reconcile_rollups(Q.rollup_totals(seen.rollup_state), Q.reconcile_totals(current_facts(seen)), 0, 0, 0.0)
+    quality_audit(Q.reconcile_as_checks(checks), store.history_path, job)
+
+
 def publish_rows(envelopes: DataFrame, log_path: str) -> None:
     """Append keyed messages to a log folder, continuing each partition's offsets."""
     from shoplens.plans.store import _exists

@@ -89,6 +89,7 @@ class Store:
         self.root = root
         # Only a store created by this process may have folders deleted.
         self.owned = owned
+        self._seen: tuple[DataFrame, str | None] | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, label: str = "store") -> "Store":
@@ -96,6 +97,18 @@ class Store:
         from shoplens.session import new_work_dir
         return cls(spark, new_work_dir(spark, label), owned=True)
 
+    def snapshot(self) -> "Store":
+        """All tables as they are now, whatever loads add while they are read.
+
+        The version of the rollups is taken first: it covers no batch that the ledger lacks.
+        """
+        from shoplens.session import new_work_dir
+        version, path = self.current_version(), new_work_dir(self.spark, "ledger-now") + "/table"
+        self.ledger().write.parquet(path)
+        seen = Store(self.spark, self.root)
+        seen._seen = (self.spark.read.schema(LEDGER_SCHEMA).parquet(path), version)
+        return seen
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -152,6 +165,8 @@ class Store:
     # ---- raw tables -------------------------------------------------------------------
 
     def ledger(self) -> DataFrame:
+        if self._seen:
+            return self._seen[0]
         return self._read(self.ledger_path, LEDGER_SCHEMA)
 
     def committed(self) -> DataFrame:
@@ -217,6 +232,8 @@ class Store:
 
     def current_version(self) -> str | None:
         """The newest published version of the rollups; versions are named by time."""
+        if self._seen:
+            return self._seen[1]
         if not self.exists("published"):
             return None
         return self.spark.read.parquet(self.path("published")).agg(F.max("version")).first()[0]

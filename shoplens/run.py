@@ -11,6 +11,10 @@ into a new folder inside the session's shared folder
 
 from __future__ import annotations
 
+import weakref
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,20 +82,18 @@ SHARED_COLUMNS = ["event_date", "event_time", "event_type", "product_id", "prima
                   "sub_category", "brand", "price", "user_id", "user_session"]
 
 
-def share(facts: DataFrame) -> DataFrame:
-    """Facts for a report that reads them in several branches; filter them first.
+def sharing(facts: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report that reads facts in several branches; filter them first.
 
     Each branch would prune a different set of columns, so Spark could not
     reuse one dedup shuffle and would repeat it per branch. Persisting the
     needed columns (memory, then local disk) makes every branch read the same
-    partitions.
+    partitions. They are released once the report's DataFrame is no longer used.
     """
-    from pyspark import StorageLevel
-    return facts.select(*SHARED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def current_shared(spark, folder) -> DataFrame:
-    return share(current(spark, folder))
+    shared = facts.select(*SHARED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    result = report(shared)
+    weakref.finalize(result, shared.unpersist).atexit = False
+    return result
 
 
 def csv(spark, folder) -> DataFrame:
@@ -126,7 +128,7 @@ def brand_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_uniques(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_uniques(current_shared(spark, folder))
+    return sharing(current(spark, folder), R.daily_uniques)
 
 
 def daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +144,7 @@ def approx_uniques(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_uniques_range(spark: SparkSession, folder: str, lo=None, hi=None) -> DataFrame:
-    ev = current_shared(spark, folder)
-    return R.merge_uniques(R.user_bitmaps(ev), R.session_keys(ev), lo, hi)
+    return sharing(current(spark, folder), lambda ev: R.merge_uniques(R.user_bitmaps(ev), R.session_keys(ev), lo, hi))
 
 
 def merge_rollup_partials(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +176,7 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return K.kpi_summary(current_shared(spark, folder))
+    return sharing(current(spark, folder), K.kpi_summary)
 
 
 def funnel_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +210,7 @@ def category_conversion(spark: SparkSession, folder: str, min_views: int = 100,
 
 
 def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    return K.user_engagement(K.kpi_summary(current_shared(spark, folder)))
+    return sharing(current(spark, folder), lambda ev: K.user_engagement(K.kpi_summary(ev)))
 
 
 def brand_conversion(spark: SparkSession, folder: str, min_views: int = 100, n: int = 15
@@ -285,7 +286,7 @@ def approx_distinct_totals(spark: SparkSession, folder: str) -> DataFrame:
 # ---- dashboard ---------------------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return B.kpi_cards(share(B.apply_filters(current(spark, folder), **filters)))
+    return sharing(B.apply_filters(current(spark, folder), **filters), B.kpi_cards)
 
 
 def events_over_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,9 +497,10 @@ def check_quality_rules(spark: SparkSession, folder: str, lo: str = MONTH_START,
 
 
 def check_revenue_and_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current_shared(spark, folder)
-    return Q.check_revenue_and_duplicates(stored(spark, folder), cur, R.daily_funnel(cur)) \
-        .select("check_name", "observed", "status")
+    def checks(cur: DataFrame) -> DataFrame:
+        found = Q.check_revenue_and_duplicates(stored(spark, folder), cur, R.daily_funnel(cur))
+        return found.select("check_name", "observed", "status")
+    return sharing(current(spark, folder), checks)
 
 
 def reconcile_rollups(spark: SparkSession, folder: str) -> DataFrame:
@@ -541,33 +543,37 @@ def quarantine_summary(spark: SparkSession, folder: str, now: str = "2026-03-31
     return Q.quarantine_summary(q, now, time_col="source_timestamp")
 
 
-def gate_checks(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    return A.gate_checks(Q.latest_checks(history(spark, folder)), strict)
+def gate_checks(spark: SparkSession, folder: str, strict: bool = False, enforce: bool = False) -> DataFrame:
+    """Gated status of the latest checks, recorded first; ``enforce`` then raises if any failed."""
+    store = Store.create(spark, "gate")
+    gated, failed = A.gate_checks(Q.latest_checks(history(spark, folder)), store.path("gated"), strict)
+    if enforce and failed:
+        raise failed
+    return gated
 
 
 def record_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the history rows to a new month-partitioned history; read them back."""
+    """Append the history rows to a new month-partitioned history; read them back.
+
+    If it can't be written, the error is logged and the rows are returned as they would have been stored.
+    """
     store = Store.create(spark, "history")
-    _, err = A.record_checks(history(spark, folder), store.history_path)
-    if err is not None:
-        raise err
-    return read_back(spark, store.history_path, CHECK_SCHEMA).drop("checked_month")
+    rows, err = A.record_checks(history(spark, folder), store.history_path)
+    return rows if err else read_back(spark, store.history_path, CHECK_SCHEMA).drop("checked_month")
 
 
-def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The 23 checks over stored facts, their insert-time rollups, quarantine and ledger.
+def quality_audit(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
+    """Load the log into a new store and run the 23 checks over that load.
 
-    Results are recorded in a new history table, then gated; the returned
-    rows carry ``gated_status``. (Pass ``enforce=True`` to ``A.quality_audit``
-    to raise on failures.)
+    Results are recorded in the store's history, then gated; the returned rows carry
+    ``gated_status``. With ``enforce``, as in a scheduled run, a failed check then raises
+    an error that names it.
     """
-    st = stored(spark, folder)
-    cur = latest_of(st)
-    source, ledger, _, quarantine = _loaded_log(spark, folder)
-    checks = A.audit_checks(st, cur, quarantine, ledger, source, Q.reconcile_totals(st),
-                            MONTH_START, MONTH_END)
     store = Store.create(spark, "audit")
-    return A.quality_audit(checks, store.history_path, enforce=False)
+    ingest(read_event_log(spark, folder, glob="event_log.parquet"), store)
+    source = log(spark, folder).agg(F.count(F.lit(1)).alias("source_total"))
+    checks = A.audit_checks(store, source, MONTH_START, MONTH_END)
+    return A.quality_audit(checks, store.history_path, enforce=enforce)
 
 
 # ---- maintenance -------------------------------------------------------------------------

@@ -135,6 +135,43 @@ def test_audit_records_then_fails_naming_checks(spark):
         "warn"
 
 
+def test_audit_of_one_load_passes_until_a_fault_is_planted(spark):
+    store = Store.create(spark, "t-audit")
+    rows = [event(f"2026-03-0{d} 10:00:00 UTC", t, product_id=str(d), user_session=f"s{d}", price="4.00") for d in range(1, 5) for t in ("view", "purchase")]
+    log = envelopes(spark, rows + rows[:2] + ["{}"])
+    load_batch(log, 0, store)
+    source = log.agg(F.count("*").alias("source_total"))
+
+    def audit(run_id):
+        return A.quality_audit(A.audit_checks(store, source, "2026-03-01", "2026-03-31"), store.history_path, run_id=run_id).collect()
+
+    passed = audit("manual-1")
+    assert len(passed) == 23 and {r["check_name"] for r in passed if r["gated_status"] != "ok"} == {"quarantine_ratio"}
+
+    # a snapshot doesn't see later batches
+    seen = store.snapshot()
+    more = envelopes(spark, [event("2026-03-09 10:00:00 UTC", product_id="9")], start_offset=100)
+    load_batch(more, 1, store)
+    assert seen.facts().count() == 8 and store.facts().count() == 9
+    assert seen.rollup_state("daily_funnel").agg(F.sum("events")).first()[0] == 8
+
+    # made-up fault: a stored sale with a negative price that no load counted
+    fault = store.facts().where("event_type = 'purchase'").limit(1).withColumn("price", F.lit("-1.00").cast("decimal(10,2)")).withColumn("user_id", F.lit(77).cast("bigint"))
+    fault.write.mode("append").partitionBy("event_date", "batch_key").parquet(store.facts_path)
+    with pytest.raises(Q.ChecksFailed) as failed:
+        audit("manual-2")
+    assert {"negative_price_in_clean_table", "agg_events_total", "agg_unique_users", "source_vs_ledger"} <= set(failed.value.names)
+    assert spark.read.parquet(store.history_path).where("run_id = 'manual-2'").count() == 23
+
+
+def test_gates_record_before_they_fail(spark):
+    latest = spark.createDataFrame([("j", "a", "g", "ok"), ("j", "b", "g", "warn"), ("j", "c", "g", "fail")], "job string, check_name string, category string, latest_status string")
+    path = tempfile.mkdtemp(prefix="run-gate-") + "/gated"
+    rows, failed = A.gate_checks(latest, path, strict=True)
+    assert failed.names == ["b", "c"] and rows.count() == 3
+    assert A.gate_checks(latest.where("latest_status = 'ok'"), path + "-2")[1] is None
+
+
 def test_latest_checks_prefers_later_run_and_keeps_nan(spark):
     t = dt.datetime(2026, 3, 1, 12)
     rows = [(t, "j", "sched-1", "c", "g", "ok", 1.0, "", "a"),
