@@ -608,6 +608,34 @@ SELECT event_date, sessions, {_ratio('dur', 'sessions', 2)} AS avg_duration_seco
        CAST(mx AS BIGINT) AS max_duration_seconds, {_ratio('ev', 'sessions', 2)} AS avg_events
 FROM d"""
 
+SESSION_DURATION_QUANTILES_SQL = _SESS + """
+SELECT CAST(first_event AS DATE) AS event_date, count(*) AS sessions,
+       quantile_disc(date_diff('second', first_event, last_event), 0.5) AS median_seconds,
+       quantile_disc(date_diff('second', first_event, last_event), 0.9) AS p90_seconds
+FROM sess GROUP BY 1"""
+
+CART_RECOVERY_SQL = _C + """,
+items AS (SELECT user_id, user_session, product_id, min(event_time) AS carted, arg_min(price, event_time) AS price
+          FROM cur WHERE event_type = 'cart' AND user_session <> '' GROUP BY ALL),
+settled AS (
+  SELECT i.*, COALESCE(bool_or(p.user_session = i.user_session), false) AS here, count(p.user_id) > 0 AS anywhere
+  FROM items i LEFT JOIN (SELECT * FROM cur WHERE event_type = 'purchase') p
+    ON p.user_id = i.user_id AND p.product_id = i.product_id AND p.event_time >= i.carted
+  GROUP BY ALL)
+SELECT CAST(carted AS DATE) AS event_date, count(*) AS items, count(*) FILTER (WHERE here) AS bought_in_session,
+       count(*) FILTER (WHERE anywhere AND NOT here) AS bought_later, count(*) FILTER (WHERE NOT anywhere) AS abandoned,
+       CAST(COALESCE(sum(price) FILTER (WHERE NOT anywhere), 0) AS DECIMAL(38,2)) AS lost_value
+FROM settled GROUP BY 1"""
+
+USER_RETENTION_SQL = _C + f""",
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM cur),
+first AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+size AS (SELECT cohort_week, count(*) AS cohort_users FROM first GROUP BY 1),
+later AS (SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_later, count(*) AS active_users
+          FROM weeks JOIN first USING (user_id) GROUP BY 1, 2)
+SELECT cohort_week, weeks_later, cohort_users, active_users, {_ratio('active_users', 'cohort_users', 4)} AS retention
+FROM later JOIN size USING (cohort_week)"""
+
 REPEAT_BUYERS_SQL = _C + f""",
 per AS (SELECT user_id, count(*) AS n FROM cur WHERE event_type = 'purchase' GROUP BY 1),
 d AS (SELECT count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
@@ -826,6 +854,9 @@ SELECT DISTINCT o.* FROM o JOIN s ON o.ordinal >= s.lo AND o.ordinal < s.lo + s.
 REPORT_SQL: dict[str, str] = {
     "score_events": SCORE_EVENTS_SQL,
     "dedup_batch": DEDUP_BATCH_SQL,
+    "session_duration_quantiles": SESSION_DURATION_QUANTILES_SQL,
+    "cart_recovery": CART_RECOVERY_SQL,
+    "user_retention": USER_RETENTION_SQL,
     "load_dropped_csv": LOADED_CSV_FACTS_SQL,
     "load_with_rollups": ROLLUPS_BY_DAY_SQL,
     "incremental_rollups": MERGED_DAILY_FUNNEL_SQL,

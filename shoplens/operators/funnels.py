@@ -1,47 +1,56 @@
 """Ordered funnel: how far a view -> cart -> purchase chain gets within a window.
 
-For one key (a session), a chain of steps s1..sk exists when there are
-events e1..ek of those types with t1 <= t2 <= ... <= tk and tk - t1 <= window;
-other events may come between and equal times count. Scanning events in
-time order, the latest possible start of a partial chain is a running max:
-
-    start1(t) = max(t' <= t : step 1)
-    startk(t) = max(start_{k-1}(t') : t' <= t, step k, t' - start_{k-1}(t') <= window)
-
-and the key reaches level k when some startk is not NULL. Only built-in
-aggregates and window functions are used: no arrays, no self-join, no UDF.
-
-Scale: a single session (a bot) may hold a large share of all events, so a
-running max over a whole session would put that session in one task. A
-running max is a prefix max, and prefix maxima compose: each one is
-computed per (key, time block) with a RANGE window, and combined with the
-max of all earlier blocks of the key, taken from a small table with one row
-per (key, block). Rows with equal times share a block, so peers stay
-together. Work per task is bounded by one block (default one hour) of one
-key; each step costs one aggregate and one join on (key, block).
+A session reaches step m if it has events of steps 1 to m in this order, the last
+at most a window after the first; other events may come between, and equal times
+count. What a stretch of time adds to that can be summed up in a few numbers, and
+the sums of two neighbouring stretches give the sum of both:
+
+    s_m     latest start of a chain of steps 1..m in the stretch
+    e_i_m   earliest end of a chain of steps i..m
+    g_m     shortest chain of steps 1..m
+
+So one aggregate sums up every session's hours, a second folds its hours in order.
+An hour has few distinct seconds, however many events a bot sends, so no task ever
+holds a session's events.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.schemas import EVENT_TYPES
 
+Summary = dict[str, Column]
+
+
+def nothing() -> Column:
+    return F.lit(None).cast("long")
+
+
+def fields(steps: int) -> list[str]:
+    every = range(1, steps + 1)
+    return [f"s_{m}" for m in every] + [f"e_{i}_{m}" for m in every for i in range(2, m + 1)] + [f"g_{m}" for m in every]
 
-def _prefix_max(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """``df`` with ``name`` = max of ``value`` over rows of the key with time <= this row's."""
-    df = df.withColumn("_val", value)
-    blocks = df.groupBy("_key", "_blk").agg(F.max("_val").alias("_bmax"))
-    earlier = Window.partitionBy("_key").orderBy("_blk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_key", "_blk", F.max("_bmax").over(earlier).alias("_before"))
-    inside = Window.partitionBy("_key", "_blk").orderBy("_t") \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.join(blocks, ["_key", "_blk"]) \
-        .withColumn(name, F.greatest(F.col("_before"), F.max("_val").over(inside))) \
-        .drop("_val", "_before")
+
+def one_event(step: Column, time: Column, steps: int) -> Summary:
+    """The summary of a single event; ``step`` counts from 1."""
+    found = dict.fromkeys(fields(steps), nothing())
+    found |= {"s_1": F.when(step == 1, time), "g_1": F.when(step == 1, F.lit(0).cast("long"))}
+    return found | {f"e_{m}_{m}": F.when(step == m, time) for m in range(2, steps + 1)}
+
+
+def followed_by(a: Summary, b: Summary, steps: int) -> Column:
+    """The summary of a stretch and the one after it: a chain lies in one of them, or is cut after some step."""
+    joined = {}
+    for m in range(1, steps + 1):
+        cuts = range(1, m)
+        joined[f"s_{m}"] = F.greatest(a[f"s_{m}"], b[f"s_{m}"], *[F.when(b[f"e_{c + 1}_{m}"].isNotNull(), a[f"s_{c}"]) for c in cuts])
+        joined[f"g_{m}"] = F.least(a[f"g_{m}"], b[f"g_{m}"], *[b[f"e_{c + 1}_{m}"] - a[f"s_{c}"] for c in cuts])
+        for i in range(2, m + 1):
+            later = [F.when(a[f"e_{i}_{c}"].isNotNull(), b[f"e_{c + 1}_{m}"]) for c in range(i, m)]
+            joined[f"e_{i}_{m}"] = F.least(a[f"e_{i}_{m}"], b[f"e_{i}_{m}"], *later)
+    return F.struct(*[joined[name].alias(name) for name in fields(steps)])
 
 
 def funnel_levels(ev: DataFrame, key: str = "user_session", steps: list[str] | None = None,
@@ -49,23 +58,26 @@ def funnel_levels(ev: DataFrame, key: str = "user_session", steps: list[str] | N
                   type_col: str = "event_type", block_seconds: int = 3600) -> DataFrame:
     """Per key, the highest funnel level reached (0 .. number of steps); NULL keys are skipped."""
     steps = steps or EVENT_TYPES
-    t = F.unix_seconds(F.col(time_col)) if dict(ev.dtypes)[time_col].startswith("timestamp") \
-        else F.col(time_col).cast("bigint")
-    df = ev.filter(F.col(type_col).isin(*steps) & F.col(key).isNotNull()).select(
-        F.col(key).alias("_key"), t.alias("_t"), F.col(type_col).alias("_type"))
-    # Every step reads its input twice (block maxima and rows); the narrow
-    # base is persisted so the input, often a merge-on-read, is computed once.
-    df = df.withColumn("_blk", F.floor(F.col("_t") / F.lit(block_seconds)).cast("bigint")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    df = _prefix_max(df, F.when(F.col("_type") == steps[0], F.col("_t")), "_s1")
-    for k in range(1, len(steps)):
-        prev = F.col(f"_s{k}")
-        ok = (F.col("_type") == steps[k]) & prev.isNotNull() \
-            & (F.col("_t") - prev <= F.lit(window_seconds))
-        df = _prefix_max(df, F.when(ok, prev), f"_s{k + 1}")
-    level = F.greatest(*[F.when(F.col(f"_s{k}").isNotNull(), F.lit(k)).otherwise(F.lit(0))
-                         for k in range(1, len(steps) + 1)], F.lit(0))
-    return df.groupBy("_key").agg(F.max(level).alias("level")).withColumnRenamed("_key", key)
+    count, names = len(steps), fields(len(steps))
+    time = F.unix_seconds(time_col) if dict(ev.dtypes)[time_col].startswith("timestamp") else F.col(time_col).cast("bigint")
+    step = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col(type_col))
+    # time and step in one number: in its order, steps of one second follow each other
+    events = ev.where(F.col(type_col).isin(*steps) & F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.floor(time / block_seconds).alias("block"), (time * count + step - 1).alias("event"))
+    empty = F.struct(*[nothing().alias(name) for name in names])
+
+    def parts(summary: Column) -> Summary:
+        return {name: summary[name] for name in names}
+
+    def add_event(seen: Column, event: Column) -> Column:
+        return followed_by(parts(seen), one_event(F.pmod(event, F.lit(count)) + 1, F.floor(event / count), count), count)
+
+    blocks = events.groupBy("key", "block").agg(F.sort_array(F.collect_set("event")).alias("events"))
+    blocks = blocks.select("key", "block", F.aggregate("events", empty, add_event).alias("summary"))
+    whole = blocks.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("block", "summary"))).alias("blocks"))
+    whole = whole.select("key", F.aggregate("blocks", empty, lambda seen, block: followed_by(parts(seen), parts(block["summary"]), count)).alias("summary"))
+    level = F.greatest(F.lit(0), *[F.when(F.col(f"summary.g_{m}") <= window_seconds, m) for m in range(1, count + 1)])
+    return whole.select(F.col("key").alias(key), level.alias("level"))
 
 
 def ordered_funnel(ev: DataFrame, key: str = "user_session", steps: list[str] | None = None,

@@ -7,7 +7,7 @@ partial aggregates, so it scales with the file and never collects rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import EVENT_TIME_PATTERN, NUMBER_PATTERN, ratio
@@ -92,46 +92,34 @@ def profile_quality(raw: DataFrame) -> DataFrame:
         F.count_if(p == 0).alias("zero_price"))
 
 
-def exact_median(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values).
+def value_bucket(value: Column) -> Column:
+    """A whole number that grows with the value; one bucket is a thousandth of it wide, and there are at most 1.5 million."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000).cast("int")
 
-    No task ever holds a whole group. Approximate quantiles at
-    ``0.5 -/+ 2/accuracy`` bracket the middle ranks; exact counts below and
-    inside the bracket confirm it (a group whose bracket misses falls back
-    to its whole range); then only the distinct values inside the bracket,
-    with their counts, are ranked by a running sum. For a group of n rows
-    the ranked set is about ``4 n / accuracy`` rows before taking distinct
-    values, so the work per task shrinks with ``accuracy``.
+
+def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median per group: the middle value, or the mean of the two middle ones.
+
+    Equal values are counted before the shuffle. Running sums over the buckets of
+    a group show in which one or two the middle lies; only the distinct values of
+    these are put in order. So no task ranks a group, however many rows or values
+    it has, and nothing is broadcast.
     """
-    eps = 2.0 / accuracy
-    v = F.col(value)
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
-        .alias("_q"))
-    stats = stats.select(group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
-                         F.floor((F.col("_n") - 1) / 2).cast("bigint").alias("_k1"),
-                         F.floor(F.col("_n") / 2).cast("bigint").alias("_k2"))
-    tagged = df.join(F.broadcast(stats), group)
-    counts = tagged.groupBy(group).agg(
-        F.count_if(v < F.col("_lo")).alias("_below"),
-        F.count_if((v >= F.col("_lo")) & (v <= F.col("_hi"))).alias("_inside"))
-    ok = (F.col("_below") <= F.col("_k1")) & (F.col("_below") + F.col("_inside") > F.col("_k2"))
-    bounds = stats.join(counts, group).select(
-        group, "_k1", "_k2",
-        F.when(ok, F.col("_lo")).alias("_lo"), F.when(ok, F.col("_hi")).alias("_hi"),
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"))
-    # Bounds hold one row per group, so they are broadcast to the value scan.
-    inside = df.join(F.broadcast(bounds), group).filter(
-        (F.col("_lo").isNull() | (v >= F.col("_lo"))) & (F.col("_hi").isNull() | (v <= F.col("_hi"))))
-    distinct = inside.groupBy(group, value, "_k1", "_k2", "_below").agg(
-        F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = distinct.withColumn("_end", F.col("_below") + F.sum("_c").over(w)) \
-        .withColumn("_start", F.col("_end") - F.col("_c"))
-    hit = lambda k: (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_end"))
-    return ranked.groupBy(group).agg(
-        ((F.max(F.when(hit("_k1"), v)) + F.max(F.when(hit("_k2"), v))) / 2).alias("median"))
+    values = df.groupBy(group, F.col(value).alias("value")).agg(F.count("*").alias("rows")).withColumn("bucket", value_bucket(F.col("value")))
+    whole = Window.partitionBy(group)
+    last = F.sum("rows").over(whole.orderBy("bucket"))
+    buckets = values.groupBy(group, "bucket").agg(F.sum("rows").alias("rows")).select(
+        group, "bucket", (last - F.col("rows")).alias("before"), last.alias("last"), F.sum("rows").over(whole).alias("total"))
+    lower, upper = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+
+    def holds(middle: Column, start: Column, end: Column) -> Column:
+        return (start <= middle) & (middle < end)
+
+    middle = buckets.where(holds(lower, F.col("before"), F.col("last")) | holds(upper, F.col("before"), F.col("last")))
+    end = F.col("before") + F.sum("rows").over(Window.partitionBy(group, "bucket").orderBy("value"))
+    ranked = values.join(middle, [group, "bucket"]).withColumn("end", end).withColumn("start", F.col("end") - F.col("rows"))
+    found = [F.max(F.when(holds(m, F.col("start"), F.col("end")), F.col("value"))) for m in (lower, upper)]
+    return ranked.groupBy(group).agg(((found[0] + found[1]) / 2).alias("median"))
 
 
 def profile_prices(raw: DataFrame) -> DataFrame:

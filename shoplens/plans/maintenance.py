@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from shoplens.operators import rollups as R
 from shoplens.operators.rollup_state import ROLLUPS, rollup, signed
 from shoplens.operators.versions import latest_events
+from shoplens.plans.ingest import ROWS_PER_FILE
 from shoplens.plans.store import FACT_SORT, Store, _exists, batch_key, read_back
 
 
@@ -92,7 +93,7 @@ def rebuild_rollups(current: DataFrame, store: Store, confirm: bool = False, for
     if streaming_active(current.sparkSession) and not force:
         raise Refused("a load is running; pass force=True to rebuild anyway")
     if compact_first:
-        current = write_table(current.repartition("event_date"), store.path("compacted", new_version()), ["event_date"])
+        current = write_table(sized(current, current.count(), FACT_SORT), store.path("compacted", new_version()), ["event_date"], FACT_SORT)
     rows = signed(current).persist()
     try:
         version = write_version(store, lambda name: ROLLUPS[name].build(rows))
@@ -166,10 +167,18 @@ def compact_facts(stored: DataFrame, target: str, dates: list[str] | None = None
         out = latest_events(chosen).unionByName(rest)
     else:
         out = latest_events(stored)
-    return write_table(out.repartition(partition_by), target, [partition_by],
+    return write_table(sized(out, stored.count(), [partition_by, *FACT_SORT]), target, [partition_by],
                        [c for c in FACT_SORT if c != partition_by])
 
 
+def sized(rows: DataFrame, count: int, order: list[str]) -> DataFrame:
+    """Rows cut into ranges of an order, one per ``ROWS_PER_FILE`` rows, so each task writes about one file.
+
+    A day with a third of all rows is written by a third of the tasks.
+    """
+    return rows.repartitionByRange(max(1, -(-count // ROWS_PER_FILE)), *dict.fromkeys(order))
+
+
 def relayout(stored: DataFrame, target: str, partition_by: str | None = "event_date",
              sort_by: list[str] | None = None, codec: str = "zstd") -> DataFrame:
     """Copy facts into another layout (monthly, filter-aligned sort, codec); same rows.
@@ -182,8 +191,7 @@ def relayout(stored: DataFrame, target: str, partition_by: str | None = "event_d
     df = stored
     if partition_by == "event_month":
         df = df.withColumn("event_month", F.date_format("event_date", "yyyy-MM"))
-    n = max(1, stored.sparkSession.sparkContext.defaultParallelism)
-    df = df.repartitionByRange(n, *sort_by)
+    df = sized(df, stored.count(), sort_by)
     out = write_table(df, target, [partition_by] if partition_by else None, sort_by, codec)
     return out.drop("event_month") if partition_by == "event_month" else out
 

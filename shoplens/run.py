@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import analytics as K
+from shoplens.operators import customers as C
 from shoplens.operators import dashboard as B
 from shoplens.operators import profiling as P
 from shoplens.operators import quality as Q
@@ -37,6 +38,7 @@ from shoplens.operators.ledger import (
     skip_replayed as skip_of,
 )
 from shoplens.operators.monitoring import late_arrivals as late_of
+from shoplens.operators.monitoring import load_runs as runs_of
 from shoplens.operators.monitoring import reject_reasons_by_day as reasons_of
 from shoplens.operators.rollup_state import rollups_by_day
 from shoplens.operators.versions import latest_events as latest_of
@@ -222,6 +224,18 @@ def session_duration_daily(spark: SparkSession, folder: str) -> DataFrame:
     return K.session_duration_daily(R.session_state(current(spark, folder)))
 
 
+def session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return C.session_duration_quantiles(R.session_state(current(spark, folder)))
+
+
+def cart_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return C.cart_recovery(current(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return C.user_retention(current(spark, folder))
+
+
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return K.repeat_buyers(current(spark, folder))
 
@@ -428,6 +442,11 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_seconds: int = 600
     return late_of(scored(spark, folder), threshold_seconds)
 
 
+def load_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate and lag of every past streaming load, from its progress reports."""
+    return runs_of(read_table(spark, folder, "load_progress"))
+
+
 def reject_reasons_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return reasons_of(scored(spark, folder))
 

@@ -47,8 +47,8 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf01):
         p = getattr(run, name)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in p, name                # map-side partial aggregate
     funnel = plan(run.ordered_funnel(spark, sf01))
-    # Sessions are cut into time blocks: running maxima are partitioned by (session, block).
-    assert "hashpartitioning(_key" in funnel and "_blk#" in funnel
+    # Sessions are summed up by the hour before they are shuffled.
+    assert "partial_collect_set" in funnel and "hashpartitioning(key" in funnel and "Join" not in funnel
 
 
 def test_one_row_totals_are_broadcast(spark, sf01):

@@ -88,13 +88,13 @@ def test_ordinal_equals_global_row_number(spark, keys, block):
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]),
                           st.one_of(st.integers(0, 5), st.integers(-1000, 1000))),
-                min_size=1, max_size=80), st.sampled_from([4, 50, 10000]))
-def test_exact_median_matches_sorting(spark, rows, accuracy):
+                min_size=1, max_size=80), st.sampled_from([1, 0.001, 1e9]))
+def test_exact_median_matches_sorting(spark, rows, scale):
     from statistics import median
     from shoplens.operators.profiling import exact_median
-    df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double")
-    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v", accuracy).collect()}
-    want = {g: median([float(v) for h, v in rows if h == g]) for g in {g for g, _ in rows}}
+    df = spark.createDataFrame([(g, v * scale) for g, v in rows], "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    want = {g: median([v * scale for h, v in rows if h == g]) for g in {g for g, _ in rows}}
     assert got == pytest.approx(want)
 
 
