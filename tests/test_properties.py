@@ -88,7 +88,7 @@ def test_ordinal_equals_global_row_number(spark, keys, block):
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]),
                           st.one_of(st.integers(0, 5), st.integers(-1000, 1000))),
-                min_size=1, max_size=80), st.sampled_from([1, 0.001, 1e9]))
+                min_size=1, max_size=80), st.sampled_from([1.0, 0.001, 1e9]))
 def test_exact_median_matches_sorting(spark, rows, scale):
     from statistics import median
     from shoplens.operators.profiling import exact_median
