@@ -24,9 +24,14 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def known_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels without those of the held-out fold."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(fold(5) != 0)
+
+
 def labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
     """Texts with a label, without those of the held-out fold."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label).where(F.col(label).isNotNull() & (fold(5) != 0))
+    labels = known_labels(spark, folder).select("doc_id", label).where(F.col(label).isNotNull())
     return documents(spark, folder).select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
 
 
@@ -45,7 +50,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document is, learned from four fifths of the labels."""
-    found = score_quality(documents(spark, folder), learn_quality(labelled(spark, folder, "quality")))
+    docs = documents(spark, folder)
+    found = score_quality(docs, learn_quality(docs, known_labels(spark, folder)))
     return found.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
