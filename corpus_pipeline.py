@@ -15,12 +15,12 @@ from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_dedup import drop_near_duplicates
 from shoplens.llm.piece_encoding import encode_pieces
 from shoplens.llm.quality import keep_good, learn_quality
-from shoplens.llm.queries import labelled
+from shoplens.llm.queries import known_labels
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the learned preferences rank below the threshold."""
-    return keep_good(docs, learn_quality(labelled(spark, sf_dir, "quality")))
+    return keep_good(docs, learn_quality(documents(spark, sf_dir), known_labels(spark, sf_dir)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

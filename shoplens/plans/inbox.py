@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from shoplens.plans.ingest import drain_and_resume
 from shoplens.plans.store import Store, read_back
+from shoplens.schemas import RAW_FIELDS
 from shoplens.sources.inbox import BLOCKS, finished_files, read_records
 
 FINISHED = "file_name string, file_size long, modified_at timestamp, file_id long, batch_id long"
 
+RECORDS = "file_id long, file_name string, line_number long, " + "".join(f"{name} string, " for name in RAW_FIELDS) + "problem string, batch_id int"
+
 
 def read_batch(blocks: DataFrame, batch_id: int, store: Store) -> None:
     """Read the files that this batch completes.
@@ -51,4 +54,4 @@ def read_inbox(stream: DataFrame, store: Store, query_name: str = "inbox", trigg
 
 def inbox_records(store: Store) -> DataFrame:
     """All records read so far, broken ones too."""
-    return store.spark.read.parquet(store.path("records"))
+    return read_back(store.spark, store.path("records"), RECORDS)
