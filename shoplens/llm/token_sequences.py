@@ -13,7 +13,7 @@ import functools
 import os
 import re
 import uuid
-import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ from shoplens.session import new_work_dir
 
 #: A space between two other characters always starts a token, so what lies between such spaces is encoded by itself.
 APART = re.compile(r"(?<=\S)(?= \S)")
-#: Words a worker remembers before it starts anew, and the longest word it remembers.
+#: Words a worker remembers before it drops the older half, and the longest word it remembers.
 REMEMBERED, LONGEST = 500_000, 40
+#: New words that go to the library as one text.
+TOGETHER = 1000
 BATCH_ROWS = 256
 
 
@@ -40,27 +42,44 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.dtype = np.uint16 if self.library.get_vocab_size() <= 65536 else np.uint32
+        size = self.library.get_vocab_size()
+        self.dtype = np.uint16 if size <= 65536 else np.uint32
+        self.spaced = np.array([(self.library.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.words: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def spaced_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space. Words hold no space, so many go as one text, cut again at the spaces."""
+        out = []
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        for group, coded in zip(groups, self.library.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(coded.ids, self.dtype)
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) != len(group):  # a special token took a space along
+                out += self.ids([" " + w for w in group])
+                continue
+            data, ends = ids.tobytes(), [*(starts * ids.itemsize).tolist(), ids.nbytes]
+            out += [data[i:j] for i, j in zip(ends, ends[1:])]
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers."""
         if len(self.words) > REMEMBERED:
-            self.words.clear()
+            self.words = dict(islice(self.words.items(), len(self.words) // 2, None))
         split = [t.split(" ") for t in texts]
         new = set().union(*[s[1:] for s in split]).difference(self.words)
         loose = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
         new = list(new - loose)
-        self.words.update(zip(new, self.ids([" " + w for w in new])))
+        self.words.update(zip(new, self.spaced_ids(new)))
+        firsts = self.ids([s[0] for s in split])
         out = []
-        for text, (first, *rest) in zip(texts, split):
-            if first[-1:].isspace() or not first or loose and not loose.isdisjoint(rest):
+        for text, first, (word, *rest) in zip(texts, firsts, split):
+            if word[-1:].isspace() or not word or loose and not loose.isdisjoint(rest):
                 out.append(b"".join(self.ids(APART.split(text))))
             else:
-                out.append(self.ids([first])[0] + b"".join([self.words[w] for w in rest]))
+                out.append(first + b"".join([self.words[w] for w in rest]))
         for w in [w for w in new if len(w) > LONGEST]:
             del self.words[w]
         return out
