@@ -12,9 +12,10 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
-from itertools import chain
+from itertools import islice
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Entries a worker remembers before it starts anew, and the longest word it remembers.
-REMEMBERED, LONGEST = 100_000, 40
+#: Words and pairs of pieces a worker remembers before it drops the older half, and the longest word it remembers.
+REMEMBERED, PAIRS, LONGEST = 300_000, 300_000, 40
 NEVER = float("-inf")
 
 
@@ -39,11 +40,12 @@ class PrefixTableEncoder:
         self.scores = {p: self.library.get_score(i) for p, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+        for piece, i in self.ids.items():
+            self.automaton.add_word(piece, (len(piece), i, piece))
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.size = n
+        self.pairs: dict[int, bool] = {}
+        self.words: dict[str, str] = {}
 
     def merge(self, text: str) -> list[str]:
         """The pieces that greedy merging makes of a short text: best score first, then leftmost."""
@@ -61,55 +63,66 @@ class PrefixTableEncoder:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether the two pieces stay apart when their joined text is encoded."""
-        if len(self.pairs) >= REMEMBERED:
-            self.pairs.clear()
-        apart = self.pairs[left, right] = self.merge(left + right) == [left, right]
-        return apart
+        return self.merge(left + right) == [left, right]
 
     def pieces(self, word: str) -> list[str]:
-        last, known = [""] * (len(word) + 1), self.pairs.get
-        for end, piece in self.automaton.iter(word):
+        """The pieces of a word, read backwards from the table of each prefix's last piece."""
+        size, pairs = self.size, self.pairs
+        last: list[tuple[int, int, str] | None] = [None] * (len(word) + 1)
+        for end, entry in self.automaton.iter(word):
             end += 1
             if last[end]:
                 continue
-            if start := end - len(piece):
-                before = last[start] or word[start - 1]  # a character outside the vocabulary stands alone
-                fits = known((before, piece))
-                if not (self.compatible(before, piece) if fits is None else fits):
+            if start := end - entry[0]:
+                if before := last[start]:
+                    pair = before[1] * size + entry[1]
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        fits = pairs[pair] = self.compatible(before[2], entry[2])
+                else:  # a character outside the vocabulary stands alone
+                    fits = self.compatible(word[start - 1], entry[2])
+                if not fits:
                     continue
-            last[end] = piece
+            last[end] = entry
         out, at = [], len(word)
         while at:
-            out.append(last[at] or word[at - 1])
-            at -= len(out[-1])
+            entry = last[at]
+            out.append(entry[2] if entry else word[at - 1])
+            at -= entry[0] if entry else 1
         return out[::-1]
 
-    def word(self, rest: str) -> tuple[tuple[int, ...], str]:
-        """Ids of a word given without its leading space, and the same as text."""
+    def word(self, rest: str) -> str:
+        """Ids of a word given without its leading space, joined by commas."""
         ids: list[int] = []
         for piece in self.pieces(SPACE + rest):
             ids.extend([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()])
-        found = tuple(ids), ",".join(map(str, ids))
+        found = ",".join(map(str, ids))
         if len(rest) <= LONGEST:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
             self.words[rest] = found
         return found
 
-    def encode(self, text: str) -> tuple[list[int], str]:
+    def forget(self) -> None:
+        """Drop the older half of what is remembered once it is too much."""
+        if len(self.words) > REMEMBERED:
+            self.words = dict(islice(self.words.items(), len(self.words) // 2, None))
+        if len(self.pairs) > PAIRS:
+            self.pairs = dict(islice(self.pairs.items(), len(self.pairs) // 2, None))
+
+    def encode(self, text: str) -> tuple[np.ndarray, str]:
         """Ids of a text, and the same joined by commas."""
         if not text:
-            return [], ""
+            return np.empty(0, np.int32), ""
+        self.forget()
         if "  " in text or text[0] == " " or SPACE in text:  # runs of spaces are pieces too
             words = [w[1:] for w in WORD.findall(SPACE + text.replace(" ", SPACE))]
         else:
             words = text.split(" ")
         known = self.words.get
-        found = [known(w) or self.word(w) for w in words]
-        return list(chain.from_iterable([f[0] for f in found])), ",".join([f[1] for f in found])
+        joined = ",".join([known(w) or self.word(w) for w in words])
+        return np.fromstring(joined, np.int32, sep=","), joined
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
+    def decode(self, ids: np.ndarray) -> str:
+        return self.library.decode(ids.tolist())
 
 
 @functools.cache
