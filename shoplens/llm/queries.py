@@ -29,12 +29,6 @@ def known_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").where(fold(5) != 0)
 
 
-def labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Texts with a label, without those of the held-out fold."""
-    labels = known_labels(spark, folder).select("doc_id", label).where(F.col(label).isNotNull())
-    return documents(spark, folder).select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
-
-
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = documents(spark, folder)
@@ -44,7 +38,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labels."""
-    found = score_toxicity(documents(spark, folder), learn_toxicity(labelled(spark, folder, "toxic")))
+    docs = documents(spark, folder)
+    found = score_toxicity(docs, learn_toxicity(docs, known_labels(spark, folder)))
     return found.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
