@@ -851,7 +851,25 @@ s AS (SELECT CAST(floor(rows * 0.1 * i) AS BIGINT) AS lo,
 SELECT DISTINCT o.* FROM o JOIN s ON o.ordinal >= s.lo AND o.ordinal < s.lo + s.size"""
 
 # Every name with cross-check SQL, mapped to it.
+# The session of the same user's nearest event, from all pairs of events at most half an hour apart.
+RESTORE_SESSIONS_SQL = _C + """, near AS (
+  SELECT b.event_time, b.event_type, b.product_id, b.user_id, c.user_session AS restored_session,
+         abs(epoch_us(c.event_time) - epoch_us(b.event_time)) AS gap
+  FROM cur b JOIN cur c ON b.user_id = c.user_id AND b.user_id <> 0 AND b.user_session = '' AND c.user_session <> ''
+   AND abs(epoch_us(c.event_time) - epoch_us(b.event_time)) <= 1800000000
+  QUALIFY row_number() OVER (PARTITION BY b.event_time, b.event_type, b.product_id, b.user_id
+                             ORDER BY gap, c.event_time, c.user_session) = 1)
+SELECT b.event_time, b.event_type, b.product_id, b.user_id, n.restored_session, n.gap // 1000000 AS gap_seconds,
+       CASE WHEN n.restored_session IS NULL THEN 'unknown'
+            WHEN EXISTS (SELECT 1 FROM cur c WHERE c.event_time = b.event_time AND c.event_type = b.event_type
+                         AND c.product_id = b.product_id AND c.user_id = b.user_id AND c.user_session = n.restored_session)
+            THEN 'duplicate' ELSE 'restored' END AS outcome
+FROM cur b LEFT JOIN near n USING (event_time, event_type, product_id, user_id)
+WHERE b.user_session = ''
+"""
+
 REPORT_SQL: dict[str, str] = {
+    "restore_sessions": RESTORE_SESSIONS_SQL,
     "score_events": SCORE_EVENTS_SQL,
     "dedup_batch": DEDUP_BATCH_SQL,
     "session_duration_quantiles": SESSION_DURATION_QUANTILES_SQL,

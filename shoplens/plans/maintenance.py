@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from shoplens.operators import rollups as R
 from shoplens.operators.rollup_state import ROLLUPS, rollup, signed
+from shoplens.operators.sessions import match_sessions
 from shoplens.operators.versions import latest_events
 from shoplens.plans.ingest import ROWS_PER_FILE
 from shoplens.plans.store import FACT_SORT, Store, _exists, batch_key, read_back
@@ -107,6 +108,20 @@ def rebuild_rollups(current: DataFrame, store: Store, confirm: bool = False, for
     return reduce(DataFrame.unionByName, counts)
 
 
+def restore_sessions(current: DataFrame, store: Store, max_gap: int = 1800) -> DataFrame:
+    """Write current facts into a new store with lost sessions restored, and build its rollups from them.
+
+    Events that turn out to be there with their session already are left out. Facts that
+    have a session stay as they are, and so do those whose session can't be told.
+    Returns the events that had no session, as ``match_sessions`` gives them.
+    """
+    found = write_table(match_sessions(current, max_gap), store.path("matched"))
+    restored = found.where("outcome <> 'duplicate'").withColumn("user_session", F.coalesce("restored_session", "user_session"))
+    adopt_facts(store, current.where("not user_session <=> ''").unionByName(restored.select(*current.columns)), "restored-sessions")
+    rebuild_rollups(latest_events(store.facts()), store, confirm=True)
+    return found
+
+
 def failed_checks(store: Store, version: str, facts: DataFrame, source_total: DataFrame | None) -> list[str]:
     """Names of the checks that a version of the rollups fails."""
     from shoplens.operators import quality as Q

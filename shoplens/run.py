@@ -604,6 +604,12 @@ def rebuild_rollups(spark: SparkSession, folder: str) -> DataFrame:
     return M.rebuild_rollups(current(spark, folder), store, confirm=True)
 
 
+def restore_sessions(spark: SparkSession, folder: str, max_gap: int = 1800) -> DataFrame:
+    """Give facts without a session the one their user was in, in a new store with its own rollups."""
+    found = M.restore_sessions(current(spark, folder), Store.create(spark, "sessions"), max_gap)
+    return found.select("event_time", "event_type", "product_id", "user_id", "restored_session", "gap_seconds", "outcome")
+
+
 def compact_facts(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.create(spark, "compact")
     out = M.compact_facts(stored(spark, folder), store.path("facts"))

@@ -237,3 +237,18 @@ def test_backfill_and_relayout_keep_rows(spark):
     assert sorted(map(tuple, copy.select(*cols).collect())) == sorted(map(tuple, st.collect()))
     report = M.layout_report(spark, {"copy": target}, limit=2).first()
     assert report["rows"] == st.count() and report["status"] in ("warn", "fail", "ok")
+
+
+def test_lost_sessions_are_restored(spark):
+    """Made-up shoppers: each event has a time, a user, a product and a session, which some lost."""
+    rows = [("10:00", 1, 5, "a"), ("10:10", 1, 6, ""), ("10:20", 1, 7, "b"), ("10:20", 1, 7, ""), ("10:50", 1, 8, ""), ("11:30", 1, 9, ""),
+            ("10:05", 2, 5, ""), ("10:00", 3, 5, "B"), ("10:00", 3, 6, "a"), ("10:00", 3, 7, "")]
+    events = [event(f"2026-03-03 {at}:00 UTC", product_id=str(product), user_id=str(user), user_session=session) for at, user, product, session in rows]
+    current, store = facts(spark, envelopes(spark, events)).withColumn("ingested_at", F.lit(dt.datetime(2026, 3, 5)).cast("timestamp")), Store.create(spark, "t-sessions")
+    found = {(r.user_id, r.product_id): (r.restored_session, r.gap_seconds, r.outcome) for r in M.restore_sessions(current, store).collect()}
+    assert found == {
+        (1, 6): ("a", 600, "restored"), (1, 7): ("b", 0, "duplicate"), (1, 8): ("b", 1800, "restored"), (1, 9): (None, None, "unknown"),
+        (2, 5): (None, None, "unknown"), (3, 7): ("B", 0, "restored")}
+    kept = latest_events(store.facts())
+    assert kept.count() == len(rows) - 1 and kept.where("user_session = ''").count() == 2
+    assert rollup("session_state", store.rollup_state).where("user_session = 'b'").first()["views"] == 2
