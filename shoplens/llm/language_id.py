@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +24,8 @@ from shoplens.llm.common import labelled_sample
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 FEATURES = 1 << 17
-#: Training is bounded: documents per language, passages in all, and characters per passage.
-DOCUMENTS, PASSAGES, PASSAGE = 400, 2000, 1500
+#: Training is bounded: documents per language, passages per language, and characters per passage.
+DOCUMENTS, PASSAGES, PASSAGE = 400, 500, 1500
 RUN, RUNS, STEPS = 16, 4, 25
 REMEMBERED, CELLS = 300_000, 1_000_000
 
@@ -44,7 +44,7 @@ class LanguageModel:
         n = len(word)
         marked = f"<{word}>"
         found = [word, *(f"{word[:k]}-" for k in range(1, min(n, 5))), *(f"-{word[-k:]}" for k in range(1, min(n, 5)))]
-        found += [marked[i : i + 3] + "." for i in range(len(marked) - 2)][:40]
+        found += [marked[i : i + 3] + "." for i in range(len(marked) - 2)]
         ids = [len(self.labels) + crc32(x.encode()) % (FEATURES - len(self.labels)) for x in found]
         return ids + [self.lexicon[word]] if word in self.lexicon else ids
 
@@ -114,12 +114,14 @@ def fit(passages: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     for text, label in passages:
         words = WORD.findall(text.lower())
         counts[label].update(words)
-        runs += [(words[i : i + RUN], labels.index(label)) for i in range(0, len(words) - RUN + 1, RUN)]
+        short = words * -(-RUN // len(words)) if 0 < len(words) < RUN else words  # a short passage is repeated to a whole run
+        starts = [*range(0, len(short) - RUN, RUN), len(short) - RUN] if short else []  # the last run may overlap the one before
+        runs += [(short[i : i + RUN], labels.index(label)) for i in starts]
     total = sum(counts.values(), Counter())
     lexicon = {w: k for k, label in enumerate(labels) for w, n in counts[label].most_common(300) if n >= 5 and n > 0.8 * total[w]}
     model = LanguageModel(labels, lexicon, np.zeros((FEATURES, len(labels)), np.float32), np.zeros((len(labels), len(labels))))
     rng = np.random.default_rng(seed)
-    runs = [runs[i] for i in rng.permutation(len(runs))[: len(runs) // RUNS * RUNS]]
+    runs = [runs[i] for i in np.resize(rng.permutation(len(runs)), -(-len(runs) // RUNS) * RUNS)]
     if len(labels) < 2 or not runs:
         return model
 
@@ -161,12 +163,19 @@ def fit(passages: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
 
 
 def training_passages(rows: DataFrame, label: str, key: str, text: str) -> list[tuple[str, str]]:
-    """A bounded set of passages from all over the sampled texts."""
+    """A bounded set of passages of each language, from all over the sampled texts.
+
+    Each document's first choice comes before any document's second, so that long
+    documents don't crowd out others.
+    """
     sample = labelled_sample(rows.where(F.col(text).isNotNull()), label, key, DOCUMENTS)
     starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(PASSAGE))
-    cut = sample.select(F.col(key), F.col(text), F.col(label), F.explode(starts).alias("at"))
-    chosen = cut.orderBy(F.xxhash64(key, "at"), "at").limit(PASSAGES)
-    return [tuple(r) for r in chosen.select(F.expr(f"substring(`{text}`, at, {PASSAGE})"), label).collect()]
+    cut = sample.select(F.col(key).alias("key"), F.col(label).alias("label"), F.posexplode(F.transform(starts, lambda at: F.substring(F.col(text), at, F.lit(PASSAGE)))).alias("at", "passage"))
+    mixed = F.xxhash64("key", "at")
+    turn = F.row_number().over(Window.partitionBy("label", "key").orderBy(mixed, "at"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("turn", mixed, "at"))
+    chosen = cut.withColumn("turn", turn).withColumn("place", place).where(F.col("place") <= PASSAGES)
+    return [tuple(r) for r in chosen.orderBy("label", "place").select("passage", "label").collect()]
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
