@@ -112,6 +112,6 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repeats: float |
     start = F.col("turn") * F.col("all_tokens") + F.sum("tokens").over(order) - F.col("tokens")
     chosen = placed.withColumn("start", start).where(F.col("start") + F.col("tokens") / 2 <= F.col("quota") * (1 + 1e-9))
     plan = chosen.groupBy("source", "block", "rows").agg(F.collect_list(F.struct("turn", (F.col("start") / F.col("quota")).alias("position"))).alias("turns"))
-    plan = materialize(plan.select(F.concat_ws(":", "block", "source").alias("_key"), "rows", "turns"), "plan")
-    mixed = join_groups(keyed, plan, "_key", "rows").withColumn("_turn", F.explode("turns"))
+    plan = materialize(plan.select(F.concat_ws(":", "block", "source").alias("_key"), F.col("rows").alias("_rows"), F.col("turns").alias("_turns")), "plan")
+    mixed = join_groups(keyed, plan, "_key", "_rows").withColumn("_turn", F.explode("_turns"))
     return mixed.select(*docs.columns, (F.col("_turn.turn") + 1).alias("mix_pass"), F.col("_turn.position").alias("mix_position"))
