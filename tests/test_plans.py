@@ -7,9 +7,12 @@ import pytest
 
 from shoplens import run
 from shoplens.operators import analytics as K
+from shoplens.operators.cleaning import score_events, valid_events
 from shoplens.operators.versions import latest_events
 from shoplens.sources.files import read_table
 
+from helpers import envelopes, event
+
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString() + \
@@ -85,3 +88,10 @@ def test_report_filters_reach_the_scan(spark, sf01):
     assert "EqualTo(user_id,300000001)" in plan(run.user_journey(spark, sf01, user_id=300000001))
     cards = run.kpi_cards(spark, sf01, date_from="2026-03-10", date_to="2026-03-12")
     assert "GreaterThanOrEqual(event_date,2026-03-10)" in plan(cards)
+
+
+def test_a_filter_on_the_reject_reason_reads_no_field_again(spark):
+    rows = score_events(envelopes(spark, [event(), event(price="x")]))
+    plan = valid_events(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("yyyy-MM-dd HH:mm:ss") == 1
+    assert valid_events(rows).count() == 1 and rows.where("reject_reason = 'invalid_price'").count() == 1
