@@ -95,3 +95,13 @@ def test_a_filter_on_the_reject_reason_reads_no_field_again(spark):
     plan = valid_events(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("yyyy-MM-dd HH:mm:ss") == 1
     assert valid_events(rows).count() == 1 and rows.where("reject_reason = 'invalid_price'").count() == 1
+
+
+def test_conservation_scores_the_log_once(spark, tmp_path):
+    envelopes(spark, [event(), event(), event(price="x")]).write.parquet(str(tmp_path / "event_log.parquet"))
+    report = run.reconcile_conservation(spark, str(tmp_path))
+    leaves = report._jdf.queryExecution().withCachedData().collectLeaves()
+    scans = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+    assert len([s for s in scans if not s.startswith("InMemoryRelation")]) == 1
+    assert {r["check_name"]: (r["observed"], r["status"]) for r in report.collect()} == {
+        "source_vs_ledger": (3, "ok"), "ledger_internal_balance": (3, "ok"), "events_vs_ledger": (1, "ok"), "quarantine_vs_ledger": (1, "ok")}
