@@ -2,7 +2,9 @@
 
 import math
 
-from shoplens.llm.quality import CUT, learn_quality, score_quality
+import numpy as np
+
+from shoplens.llm.quality import BINS, CUT, features, learn_quality, score_quality, smallest
 
 
 def test_quality_is_learned_from_labelled_documents_only(spark):
@@ -17,3 +19,17 @@ def test_quality_is_learned_from_labelled_documents_only(spark):
 
     none = learn_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert all(CUT <= r["score"] <= 1 and not math.isnan(r["score"]) for r in score_quality(docs, none).collect())
+
+
+def test_every_labelled_document_counts(spark):
+    texts = [(k, f"A calm sentence number {k} about rivers. It ends well." if k % 10 else f"$$$ BUY {k} BUY !!! " * (k % 7 + 1)) for k in range(20_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = learn_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 10 > 0) quality"))
+    assert np.allclose(model.mean, np.mean([features(t) for _, t in texts], axis=0), rtol=1e-9)
+    assert score_quality(docs, model).where("(doc_id % 10 > 0) = (predicted = 1)").count() == 20_000
+
+
+def test_a_rank_is_found_exactly_among_many_values(spark):
+    values = spark.range(3 * BINS).selectExpr("if(id < 10, 1e9, pow(id % 5000, 2)) value")
+    expected = sorted(r[0] for r in values.collect())
+    assert all(smallest(values, "value", k) == expected[k - 1] for k in (1, 7000, 3 * BINS))
