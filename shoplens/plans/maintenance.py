@@ -115,6 +115,8 @@ def restore_sessions(current: DataFrame, store: Store, max_gap: int = 1800) -> D
     have a session stay as they are, and so do those whose session can't be told.
     Returns the events that had no session, as ``match_sessions`` gives them.
     """
+    # matching and the new store read the facts many times; written once, they are found once
+    current = write_table(current, store.path("current"))
     found = write_table(match_sessions(current, max_gap), store.path("matched"))
     restored = found.where("outcome <> 'duplicate'").withColumn("user_session", F.coalesce("restored_session", "user_session"))
     adopt_facts(store, current.where("not user_session <=> ''").unionByName(restored.select(*current.columns)), "restored-sessions")

@@ -252,3 +252,16 @@ def test_lost_sessions_are_restored(spark):
     kept = latest_events(store.facts())
     assert kept.count() == len(rows) - 1 and kept.where("user_session = ''").count() == 2
     assert rollup("session_state", store.rollup_state).where("user_session = 'b'").first()["views"] == 2
+
+
+def test_restoring_sessions_finds_the_current_facts_once(spark):
+    rows = facts(spark, envelopes(spark, [event(), event(product_id="101", user_session="")]))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    M.restore_sessions(rows.mapInArrow(counted, rows.schema), Store.create(spark, "t-once"))
+    assert seen.value == 2
