@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import rollups as R
+from shoplens.operators.rollup_state import changes, repeated_marks
 from shoplens.plans import maintenance as M
 from shoplens.plans.ingest import clean_stream, current_facts
 from shoplens.plans.store import Store
@@ -15,7 +16,7 @@ from shoplens.sources.files import read_event_log
 from shoplens.streaming.hourly import newest_windows, start_hourly_funnel
 from shoplens.streaming.progress import ProgressRecorder, progress_table, throughput_report
 
-from helpers import envelopes, event
+from helpers import envelopes, event, facts
 
 
 def _inbox(spark, batches):
@@ -123,3 +124,13 @@ def test_rebuild_compact_first_and_backfills(spark):
     assert sorted(map(tuple, folded.select("event_date", "event_type", "events").collect())) == \
         sorted(map(tuple, R.daily_funnel(cur).select("event_date", "event_type", "events")
                    .collect()))
+
+
+def test_only_events_that_may_be_stored_are_compared(spark):
+    stored = facts(spark, envelopes(spark, [event(product_id="1", price="1.00"), event(product_id="2")], start_offset=5))
+    came = facts(spark, envelopes(spark, [event(product_id="1", price="3.00"), event(product_id="3", price="4.00")]))
+    assert repeated_marks(came, stored).count() == 1
+    rows = changes(came, stored, ["source_partition", "source_offset"])
+    assert sorted((r["product_id"], r["sign"], float(r["price"])) for r in rows.collect()) == \
+        [(1, -1, 1.0), (1, 1, 3.0), (3, 1, 4.0)]
+    assert changes(stored, came, ["source_partition", "source_offset"]).select("product_id", "sign").collect() == [(2, 1)]
