@@ -25,6 +25,10 @@ from shoplens.streaming.progress import ProgressRecorder, progress_table
 from shoplens.streaming.progress import throughput_report as throughput_of
 
 
+#: Small enough that a batch's files make even tasks, however unevenly the log's own files cover a slice.
+ROWS_PER_FILE = 100_000
+
+
 def replay_log(spark: SparkSession, folder: str, inbox: str, drain: Callable[[DataFrame], object], slices: int = 4) -> None:
     """Write the log into ``inbox`` in slices of equal arrival time and ``drain`` its stream after each.
 
@@ -33,10 +37,15 @@ def replay_log(spark: SparkSession, folder: str, inbox: str, drain: Callable[[Da
     log = read_table(spark, folder, "event_log", ENVELOPE_SCHEMA)
     micros = F.unix_micros("source_timestamp")
     first, last = log.agg(F.min(micros), F.max(micros)).first()
-    width = ((last or 0) - (first or 0)) // slices + 1
-    part = F.coalesce(F.floor((micros - F.lit(first or 0)) / F.lit(width)), F.lit(0))
+    first = first or 0
+    width = ((last or 0) - first) // slices + 1
+    arrived = F.col("source_timestamp")
     for k in range(slices):
-        log.where(part == k).write.mode("append").parquet(inbox)
+        # Plain bounds let the scan pass over files and row groups of other slices.
+        since, until = (F.timestamp_micros(F.lit(first + i * width)) for i in (k, k + 1))
+        inside = (arrived >= since) & (arrived < until)
+        log.where(inside if k else inside | arrived.isNull()) \
+           .write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(inbox)
         drain(read_event_log(spark, inbox))
 
 

@@ -13,6 +13,7 @@ from shoplens.plans import maintenance as M
 from shoplens.plans.ingest import clean_stream, current_facts
 from shoplens.plans.store import Store
 from shoplens.sources.files import read_event_log
+from shoplens.streaming import replay
 from shoplens.streaming.hourly import newest_windows, start_hourly_funnel
 from shoplens.streaming.progress import ProgressRecorder, progress_table, throughput_report
 
@@ -134,3 +135,16 @@ def test_only_events_that_may_be_stored_are_compared(spark):
     assert sorted((r["product_id"], r["sign"], float(r["price"])) for r in rows.collect()) == \
         [(1, -1, 1.0), (1, 1, 3.0), (3, 1, 4.0)]
     assert changes(stored, came, ["source_partition", "source_offset"]).select("product_id", "sign").collect() == [(2, 1)]
+
+
+def test_replayed_slices_come_in_small_files(spark, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 3)
+    folder = tempfile.mkdtemp(prefix="run-log-")
+    log = envelopes(spark, [event(product_id=str(i)) for i in range(16)])
+    log = log.withColumn("source_timestamp", F.when(F.col("source_offset") != 15, F.col("source_timestamp")))
+    log.coalesce(1).write.parquet(folder + "/event_log.parquet")
+    seen = []
+    replay.replay_log(spark, folder, folder + "/inbox", lambda stream: seen.append(spark.read.parquet(folder + "/inbox").count()))
+    assert seen == [5, 9, 12, 16]
+    files = spark.read.parquet(folder + "/inbox").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] == 3
